@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelane.functions.codec import decoded_select
 from ratelane.operators import enrich
+from ratelane.operators import limit as lim
+from ratelane.operators.limit import LimiterParams
+from ratelane.operators.payload import fact_documents
 from ratelane.plans.changes import ChangeLog
+from ratelane.session import materialize
 
 
 def _log(spark: SparkSession, base: str) -> ChangeLog:
@@ -72,9 +75,95 @@ def address_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def facts_of(log: ChangeLog) -> DataFrame:
+    """Slim customer facts (refs only), materialized: the limiter reads them several times."""
     lists = enrich.address_lists(enrich.address_phones(log.keys("address"), log.keys("phone")))
-    return enrich.customer_facts(log.keys("customer"), lists)
+    return materialize(enrich.customer_facts(log.keys("customer"), lists))
 
 
 def customer_facts(spark: SparkSession, base: str) -> DataFrame:
     return facts_of(_log(spark, base))
+
+
+
+
+def customer_facts_all_addresses(spark: SparkSession, base: str) -> DataFrame:
+    log = _log(spark, base)
+    joined = enrich.address_phones(log.keys("address"), log.keys("phone"))
+    return enrich.customer_facts_all_addresses(log.keys("customer"), joined)
+
+
+def encode_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Each fact as the nested JSON document the output topics carry."""
+    log = _log(spark, base)
+    return fact_documents(facts_of(log), log.decoded("customer"), log.decoded("address"),
+                          log.decoded("phone"))
+
+
+# ------------------------------------------------------------ limiter
+
+_FACT = ["ref", "customer_number", "seq", "event_ts"]
+_PAIR = [*_FACT, "window_start", "window_end"]
+
+
+def sliding_windows(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    params.check()
+    facts = facts_of(_log(spark, base)).select(*_FACT)
+    return lim.sliding_windows(facts, params.size, params.slide)
+
+
+def window_counts(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    params.check()
+    return lim.window_counts(facts_of(_log(spark, base)).select(*_FACT), params)
+
+
+def route_facts(spark: SparkSession, base: str, params: LimiterParams = LimiterParams(),
+                order: str = "arrival") -> DataFrame:
+    """Every fact and window pair, ranked by arrival; rank <= N accepted, the rest discarded."""
+    params.check()
+    facts = facts_of(_log(spark, base)).select(*_FACT)
+    return lim.route_facts(facts, params, order).select(*_PAIR, "rank", "route")
+
+
+def limit_accepted(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    return route_facts(spark, base, params).filter(F.col("route") == "accepted").drop("route")
+
+
+def limit_discarded(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    return route_facts(spark, base, params).filter(F.col("route") == "discarded").drop("route")
+
+
+def limit_by_event_time(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    """The limiter with facts ranked by event time (ties by arrival) instead of arrival."""
+    return route_facts(spark, base, params, order="event_time")
+
+
+def tumbling_limit(spark: SparkSession, base: str, params: LimiterParams = LimiterParams(size=300, slide=300)
+                   ) -> DataFrame:
+    """One limit decision per fact: tumbling windows (slide equal to size)."""
+    return route_facts(spark, base, params)
+
+
+def facts_with_watermark(log: ChangeLog, params: LimiterParams) -> DataFrame:
+    return materialize(lim.with_watermark(facts_of(log).select(*_FACT), params.out_of_orderness))
+
+
+def watermark(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    params.check()
+    return facts_with_watermark(_log(spark, base), params).select("ref", "seq", "event_ts", "watermark")
+
+
+def late_refire(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    params.check()
+    facts = facts_with_watermark(_log(spark, base), params)
+    return lim.late_refire(facts, params).select(*_PAIR, "firing", "rank", "route")
+
+
+def late_dropped(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    params.check()
+    return lim.late_dropped(facts_with_watermark(_log(spark, base), params), params)
+
+
+def limiter_firings(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    """One row per window firing with its firing time and accepted and discarded counts."""
+    params.check()
+    return lim.firings(facts_with_watermark(_log(spark, base), params), params)
