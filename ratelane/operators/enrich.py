@@ -130,3 +130,83 @@ def customer_facts(customers: DataFrame, lists: DataFrame, chunk: int = DEFAULT_
         F.col("_addr_last.address_ref").alias("address_ref"),
         F.col("_addr_last.phone_refs").alias("phone_refs"),
     )
+
+
+def customer_facts_all_addresses(customers: DataFrame, joined: DataFrame,
+                                 chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Facts listing every address the customer owns at that moment, sorted by address id.
+
+    ``joined`` is the output of ``address_phones``. Triggers for customer c are
+    its own changes and every address-phone row whose address is owned by c
+    after it or was owned by c just before it, so an owner change also
+    reports the old owner's smaller list. A fact needs a customer version and
+    at least one address ever owned. The address list at a trigger is found
+    by probing, for each address the customer ever owned, the latest
+    address-phone row at or before the trigger (an as-of lookup per address,
+    chunked like the other scans), and keeping the addresses still owned by c.
+    """
+    by_address = Window.partitionBy("address_id").orderBy("seq")
+    rows = joined.withColumn("_prev_owner", F.lag("customer_number").over(by_address))
+
+    new_owner = rows.select("ref", "customer_number", "seq", "event_ts",
+                            F.lit(None).cast("string").alias("_cust"), F.lit(True).alias("_owns"))
+    old_owner = rows.filter(F.col("_prev_owner").isNotNull()
+                            & (F.col("_prev_owner") != F.col("customer_number"))).select(
+        "ref", F.col("_prev_owner").alias("customer_number"), "seq", "event_ts",
+        F.lit(None).cast("string").alias("_cust"), F.lit(None).cast("boolean").alias("_owns"))
+    own = customers.select("ref", "customer_number", "seq", "event_ts", F.col("ref").alias("_cust"),
+                           F.lit(None).cast("boolean").alias("_owns"))
+    triggers = running_last(own.unionByName(new_owner).unionByName(old_owner), ["customer_number"], "seq",
+                            ["_cust", "_owns"], chunk=chunk)
+    triggers = triggers.filter(F.col("_cust_last").isNotNull() & F.col("_owns_last").isNotNull()).select(
+        "ref", "customer_number", "seq", "event_ts", F.col("_cust_last").alias("customer_ref"))
+
+    # Probe every address the customer ever owned, just after the trigger's position.
+    ever = joined.select("customer_number", "address_id").distinct()
+    probes = triggers.join(ever, "customer_number").select(
+        "address_id", (F.col("seq") * 2 + 1).alias("_pos"),
+        F.col("ref").alias("_trigger"), F.col("customer_number").alias("_for"),
+        F.lit(None).cast("struct<owner:bigint,address_ref:string,phone_refs:array<string>>").alias("_state"))
+    states = joined.select(
+        "address_id", (F.col("seq") * 2).alias("_pos"),
+        F.lit(None).cast("string").alias("_trigger"), F.lit(None).cast("bigint").alias("_for"),
+        F.struct(F.col("customer_number").alias("owner"), "address_ref", "phone_refs").alias("_state"))
+    looked_up = running_last(probes.unionByName(states), ["address_id"], "_pos", ["_state"], chunk=2 * chunk)
+    owned = (
+        looked_up.filter(F.col("_trigger").isNotNull() & (F.col("_state_last.owner") == F.col("_for")))
+        .groupBy(F.col("_trigger").alias("ref"), F.col("_for").alias("customer_number"))
+        .agg(F.array_sort(F.collect_list(F.struct(
+            "address_id", F.col("_state_last.address_ref").alias("address_ref"),
+            F.col("_state_last.phone_refs").alias("phone_refs")))).alias("addresses"))
+    )
+    return triggers.join(owned, ["ref", "customer_number"], "left").select(
+        "ref", "customer_number", "seq", "event_ts", "customer_ref",
+        F.coalesce("addresses", F.array().cast(f"array<{ADDRESS_ITEM}>")).alias("addresses"))
+
+
+def hidden_phones(addresses: DataFrame, phones: DataFrame) -> DataFrame:
+    """Address-phone rows emitted with no phones although phones of the address were received."""
+    w = _run("address_id")
+    return (
+        _address_phone_union(addresses, phones)
+        .select("ref", "address_id", "seq",
+                F.min(F.when(F.col("_addr_ref").isNotNull(), F.col("seq"))).over(w).alias("_first_addr"),
+                F.max(F.when(F.col("_phone_ref").isNotNull(), F.col("seq"))).over(w).alias("_last_phone"),
+                F.count("_phone_ref").over(w).alias("_phones_so_far"))
+        .filter(F.col("_first_addr").isNotNull()
+                & ~F.coalesce(F.col("_last_phone") > F.col("_first_addr"), F.lit(False))
+                & (F.col("_phones_so_far") > 0))
+        .select("ref", "address_id", "seq", F.col("_phones_so_far").cast("int").alias("hidden_count"))
+    )
+
+
+def owner_changes(addresses: DataFrame) -> DataFrame:
+    """Address changes naming another owner than the address's previous version."""
+    prev = F.lag("customer_number").over(Window.partitionBy("address_id").orderBy("seq"))
+    return (
+        addresses.withColumn("old_customer_number", prev)
+        .filter(F.col("old_customer_number").isNotNull()
+                & (F.col("old_customer_number") != F.col("customer_number")))
+        .select("ref", "address_id", "seq", "event_ts", "old_customer_number",
+                F.col("customer_number").alias("new_customer_number"))
+    )

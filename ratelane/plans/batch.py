@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelane.operators import enrich
+from ratelane.functions.schemas import BACKLOG_SCHEMA
+from ratelane.operators import audit, enrich, monitor, snapshots
 from ratelane.operators import limit as lim
 from ratelane.operators.limit import LimiterParams
 from ratelane.operators.payload import fact_documents
 from ratelane.plans.changes import ChangeLog
-from ratelane.session import materialize
+from ratelane.session import materialize, scratch_folder
 
 
 def _log(spark: SparkSession, base: str) -> ChangeLog:
@@ -75,9 +76,11 @@ def address_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def facts_of(log: ChangeLog) -> DataFrame:
-    """Slim customer facts (refs only), materialized: the limiter reads them several times."""
-    lists = enrich.address_lists(enrich.address_phones(log.keys("address"), log.keys("phone")))
-    return materialize(enrich.customer_facts(log.keys("customer"), lists))
+    """Slim customer facts (refs only), materialized once per log: the limiter reads them several times."""
+    if log.facts is None:
+        lists = enrich.address_lists(enrich.address_phones(log.keys("address"), log.keys("phone")))
+        log.facts = materialize(enrich.customer_facts(log.keys("customer"), lists))
+    return log.facts
 
 
 def customer_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -167,3 +170,236 @@ def limiter_firings(spark: SparkSession, base: str, params: LimiterParams = Limi
     """One row per window firing with its firing time and accepted and discarded counts."""
     params.check()
     return lim.firings(facts_with_watermark(_log(spark, base), params), params)
+
+
+# ------------------------------------------------------------ whole job and outputs
+
+
+def enforce_valid(log: ChangeLog, quarantine: str | None = None) -> None:
+    """Fail on rejected messages, or with ``quarantine`` append them to that table and go on."""
+    rejected = log.rejected()
+    if quarantine is None:
+        first = rejected.orderBy("seq").limit(1).collect()
+        if first:
+            r = first[0]
+            raise ValueError(f"rejected message {r['ref']} ({r['reason']}); run with a quarantine table "
+                             "to set such messages aside")
+        return
+    rejected.write.mode("append").parquet(quarantine)
+
+
+def enrich_and_limit(spark: SparkSession, base: str, params: LimiterParams = LimiterParams(),
+                     quarantine: str | None = None) -> DataFrame:
+    """The whole job over stored history: limiter rows with re-firings, each with its fact document.
+
+    Parameters are checked before anything is read. Rejected messages fail
+    the run unless a ``quarantine`` table is given.
+    """
+    params.check()
+    log = _log(spark, base)
+    enforce_valid(log, quarantine)
+    facts = facts_with_watermark(log, params)
+    rows = lim.late_refire(facts, params).select(*_PAIR, "firing", "rank", "route")
+    docs = fact_documents(facts_of(log), log.decoded("customer"), log.decoded("address"), log.decoded("phone"))
+    return rows.join(docs.withColumnRenamed("json", "payload"), "ref")
+
+
+def write_routes(spark: SparkSession, base: str, out: str, params: LimiterParams = LimiterParams(),
+                 quarantine: str | None = None) -> DataFrame:
+    """Write accepted rows to ``out``/accepted and discarded rows to ``out``/discarded.
+
+    Each output gets value-only messages (key null, value the fact document).
+    The limiter runs once: its output is materialized and both writes read it.
+    Writes replace the output folders, so re-running does not repeat rows.
+    Returns the number of messages per route.
+    """
+    rows = materialize(enrich_and_limit(spark, base, params, quarantine))
+    for r in ("accepted", "discarded"):
+        (rows.filter(F.col("route") == r)
+         .select(F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"))
+         .write.mode("overwrite").parquet(f"{out}/{r}"))
+    counts = rows.groupBy("route").agg(F.count(F.lit(1)).alias("messages"))
+    routes = spark.createDataFrame([("accepted",), ("discarded",)], "route string")
+    return routes.join(counts, "route", "left").select("route", F.coalesce("messages", F.lit(0)).alias("messages"))
+
+
+def enrich_and_limit_quarantined(spark: SparkSession, base: str,
+                                 params: LimiterParams = LimiterParams()) -> DataFrame:
+    """``enrich_and_limit`` with rejected messages set aside in a new quarantine table."""
+    return enrich_and_limit(spark, base, params, quarantine=scratch_folder(spark, "quarantine"))
+
+
+def write_routes_to_scratch(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    """``write_routes`` into new job-owned folders, rejected messages quarantined."""
+    out = scratch_folder(spark, "routes")
+    return write_routes(spark, base, out, params, quarantine=f"{out}/quarantine")
+
+
+def publish_changes(spark: SparkSession, base: str, topic: str = "cdc-customer-01",
+                    out: str | None = None) -> DataFrame:
+    """The typed customer backlog as customer-topic messages (key: event id, value: row JSON)."""
+    msgs = audit.backlog_messages(log_backlog(spark, base), topic)
+    if out is not None:
+        msgs.write.mode("append").parquet(out)
+    return msgs
+
+
+def log_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(BACKLOG_SCHEMA).parquet(f"{base}/customer_backlog.parquet")
+
+
+def validate_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return audit.validate_backlog(log_backlog(spark, base))
+
+
+# ------------------------------------------------------------ monitoring
+
+
+def limiter_counters(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    return monitor.limiter_counters(limiter_firings(spark, base, params))
+
+
+def update_rates(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    return monitor.update_rates(limiter_firings(spark, base, params))
+
+
+def discard_pct(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    return monitor.discard_pct(limiter_firings(spark, base, params))
+
+
+def partition_load(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    return monitor.partition_load(limiter_firings(spark, base, params))
+
+
+def trailing_discards(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    return monitor.trailing_discards(limiter_firings(spark, base, params))
+
+
+def hot_customers(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    return monitor.hot_customers(limiter_firings(spark, base, params))
+
+
+def window_fill_histogram(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    return monitor.window_fill_histogram(window_counts(spark, base, params))
+
+
+def approx_active_customers(spark: SparkSession, base: str) -> DataFrame:
+    return monitor.approx_active_customers(facts_of(_log(spark, base)))
+
+
+def enrichment_sizes(spark: SparkSession, base: str) -> DataFrame:
+    return monitor.enrichment_sizes(address_lists(spark, base))
+
+
+def lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return monitor.lag_quantiles(_log(spark, base).messages())
+
+
+def ingest_lag(spark: SparkSession, base: str) -> DataFrame:
+    return monitor.ingest_lag(_log(spark, base).messages())
+
+
+# ------------------------------------------------------------ fact route views
+
+
+def _route_counts(spark: SparkSession, base: str) -> DataFrame:
+    return route_facts(spark, base).groupBy("ref", "customer_number", "seq", "event_ts").agg(
+        F.count_if(F.col("route") == "accepted").cast("int").alias("accepted_windows"),
+        F.count_if(F.col("route") == "discarded").cast("int").alias("discarded_windows"))
+
+
+def mixed_route_facts(spark: SparkSession, base: str) -> DataFrame:
+    return _route_counts(spark, base).filter(
+        (F.col("accepted_windows") > 0) & (F.col("discarded_windows") > 0)).select(
+        "ref", "customer_number", "accepted_windows", "discarded_windows")
+
+
+def accepted_facts(spark: SparkSession, base: str) -> DataFrame:
+    return _route_counts(spark, base).filter(F.col("accepted_windows") > 0).select(
+        "ref", "customer_number", "seq", "event_ts", "accepted_windows")
+
+
+def never_accepted_facts(spark: SparkSession, base: str) -> DataFrame:
+    return _route_counts(spark, base).filter(F.col("accepted_windows") == 0).select(
+        "ref", "customer_number", "seq", "event_ts",
+        (F.col("accepted_windows") + F.col("discarded_windows")).alias("windows"))
+
+
+# ------------------------------------------------------------ audits and keyed tables
+
+
+def changes_by_op_type(spark: SparkSession, base: str) -> DataFrame:
+    return audit.changes_by_op_type(_log(spark, base).valid())
+
+
+def quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
+    log = _log(spark, base)
+    return audit.quarantine_counts(log.rejected(), log.messages())
+
+
+def token_spellings(spark: SparkSession, base: str) -> DataFrame:
+    return audit.token_spellings(_log(spark, base).valid())
+
+
+def producer_resends(spark: SparkSession, base: str) -> DataFrame:
+    return audit.producer_resends(_log(spark, base).valid())
+
+
+def hidden_phones(spark: SparkSession, base: str) -> DataFrame:
+    log = _log(spark, base)
+    return enrich.hidden_phones(log.keys("address"), log.keys("phone"))
+
+
+def owner_changes(spark: SparkSession, base: str) -> DataFrame:
+    log = _log(spark, base)
+    return enrich.owner_changes(log.decoded("address"))
+
+
+def latest_customers(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.latest_customers(_log(spark, base).decoded("customer"))
+
+
+def latest_addresses(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.latest_addresses(_log(spark, base).decoded("address"))
+
+
+def current_phone_lists(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.current_phone_lists(_log(spark, base).keys("phone"))
+
+
+def current_customer_facts(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.current_customer_facts(facts_of(_log(spark, base)))
+
+
+def stale_address_facts(spark: SparkSession, base: str) -> DataFrame:
+    log = _log(spark, base)
+    return snapshots.stale_address_facts(snapshots.current_customer_facts(facts_of(log)),
+                                         snapshots.latest_addresses(log.decoded("address")))
+
+
+def upsert_customer_snapshot(spark: SparkSession, base: str, table: str | None = None,
+                             slice_hours: int = 24) -> DataFrame:
+    """Merge customer changes slice by slice of arrival time into a keyed snapshot table.
+
+    Each slice's merge is written to ``table`` (a folder; by default one under
+    the session's checkpoint folder) before the next slice is merged, as a
+    scheduled job would do. The result after all slices equals
+    ``latest_customers``; merging a slice again changes nothing.
+    """
+    log = _log(spark, base)
+    changes = log.valid().filter(F.col("entity") == "customer").select(
+        "ref", "seq", "event_ts", "ingested_at", *[F.col(c).alias(c.lower()) for c in (
+            "CUSTOMER_NUMBER", "CUSTOMER_NAME", "CUSTOMER_TIER_CODE", "DISTRICT", "SALES_ROUTE", "DELIVERY_INSTR")])
+    slice_us = slice_hours * 3600 * 1_000_000
+    changes = changes.withColumn("_slice", F.floor(F.unix_micros("ingested_at") / F.lit(slice_us)).cast("long"))
+    slices = [r["_slice"] for r in changes.select("_slice").distinct().orderBy("_slice").collect()]
+    table = table or scratch_folder(spark, "customer_snapshot")
+    snapshot = None
+    for i, s in enumerate(slices):
+        merged = snapshots.merge_customer_snapshot(snapshot, changes.filter(F.col("_slice") == s).drop("_slice"))
+        path = f"{table}/v{i:05d}"
+        merged.write.mode("overwrite").parquet(path)
+        snapshot = spark.read.parquet(path)
+    if snapshot is None:
+        return snapshots.latest_customers(changes.drop("_slice"))
+    return snapshot

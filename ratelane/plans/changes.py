@@ -28,6 +28,8 @@ class ChangeLog:
         self.base = base
         log = inspect_changes(read_changes(spark, base, slice_seconds))
         self.log = materialize(log) if materialized else log
+        # Derived tables a job may materialize once and share between its steps.
+        self.facts: DataFrame | None = None
 
     def messages(self) -> DataFrame:
         """All distinct messages, valid or not, as read from the topics."""

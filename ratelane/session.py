@@ -66,3 +66,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
     return None
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for job-owned tables under the shared checkpoint folder
+    (or, when none is configured, under the session's warehouse folder)."""
+    import uuid
+
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
