@@ -18,7 +18,7 @@ WITH msgs AS (
 )
 SELECT topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS ref,
        topic, "partition", "offset",
-       CASE WHEN value IS NOT NULL AND utf8_is_valid(value) THEN decode(value) END AS value,
+       try(decode(value)) AS value,
        "timestamp" AS event_ts, ingested_at,
        row_number() OVER (ORDER BY ingested_at, entity_rank, "partition", "offset") AS seq
 FROM distinct_msgs
