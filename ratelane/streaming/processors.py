@@ -111,3 +111,122 @@ class CustomerFactProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+LIMITER_SCHEMA = ("ref string, customer_number bigint, seq bigint, event_ts timestamp, window_start timestamp, "
+                  "window_end timestamp, firing int, rank int, route string, fired_at timestamp")
+_PAIR_STATE = ("window_start_ms long, window_end_ms long, ref string, seq long, event_ts_ms long, "
+               "event_ts timestamp")
+
+
+class WindowLimiterProcessor(StatefulProcessor):
+    """Per-customer limiter over sliding event-time windows, driven by the stream watermark.
+
+    Each fact is buffered in every window that holds it. When the watermark
+    passes a window's end, the window fires: its first ``limit`` facts in the
+    chosen order are accepted, the rest discarded. A fact reaching a fired
+    window within the allowed lateness re-fires the whole window (firing 1, 2,
+    ...). A window is forgotten once the watermark passes its end plus the
+    lateness; a fact all of whose windows are forgotten is emitted once with
+    route 'late' and no window.
+
+    Due windows are fired before a micro-batch's rows are applied, so a late
+    fact never slips into a first firing.
+    """
+
+    def __init__(self, size_ms: int, slide_ms: int, limit: int, lateness_ms: int, order: str = "arrival"):
+        self.size_ms, self.slide_ms, self.limit, self.lateness_ms = size_ms, slide_ms, limit, lateness_ms
+        self.order = order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pairs = handle.getListState("pairs", _PAIR_STATE)
+        self.fired = handle.getMapState("fired", "window_start_ms long", "firings int")
+
+    def _windows(self, ts_ms: int):
+        start = ts_ms - ts_ms % self.slide_ms
+        out = []
+        while start > ts_ms - self.size_ms:
+            out.append((start, start + self.size_ms))
+            start -= self.slide_ms
+        return sorted(out)
+
+    def _key(self, p):
+        return (p[4], p[3]) if self.order == "event_time" else (p[3],)
+
+    def _emit(self, customer, members, firing, fired_at_ms):
+        import datetime as dt
+
+        fired_at = dt.datetime.fromtimestamp(fired_at_ms / 1000, dt.timezone.utc)
+        for rank, p in enumerate(sorted(members, key=self._key), 1):
+            yield Row(ref=p[2], customer_number=customer, seq=p[3], event_ts=p[5],
+                      window_start=_ts(p[0]), window_end=_ts(p[1]), firing=firing, rank=rank,
+                      route="accepted" if rank <= self.limit else "discarded", fired_at=fired_at)
+
+    def _fire_due(self, customer, pairs, watermark_ms):
+        """First firings of windows whose end the watermark has passed; drops expired windows."""
+        by_window = {}
+        for p in pairs:
+            by_window.setdefault(p[0], []).append(p)
+        kept = []
+        for start, members in sorted(by_window.items()):
+            end = members[0][1]
+            fired = self.fired.getValue((start,))[0] if self.fired.containsKey((start,)) else None
+            if fired is None and end <= watermark_ms:
+                yield from self._emit(customer, members, 0, end)
+                self.fired.updateValue((start,), (0,))
+                fired = 0
+            if watermark_ms >= end + self.lateness_ms:
+                if fired is not None:
+                    self.fired.removeKey((start,))
+                continue
+            kept.extend(members)
+        self._pending = kept
+
+    def handleInputRows(self, key, rows, timerValues):
+        (customer,) = key
+        watermark_ms = timerValues.getCurrentWatermarkInMs()
+        pairs = [tuple(p) for p in self.pairs.get()] if self.pairs.exists() else []
+        yield from self._fire_due(customer, pairs, watermark_ms)
+        pairs = self._pending
+        for r in sorted(rows, key=lambda r: r["seq"]):
+            ts_ms = int(r["event_ts"].timestamp() * 1000)
+            placed = False
+            for start, end in self._windows(ts_ms):
+                if watermark_ms >= end + self.lateness_ms:
+                    continue
+                placed = True
+                p = (start, end, r["ref"], r["seq"], ts_ms, r["event_ts"])
+                pairs.append(p)
+                if end <= watermark_ms:
+                    firing = (self.fired.getValue((start,))[0] if self.fired.containsKey((start,)) else -1) + 1
+                    self.fired.updateValue((start,), (firing,))
+                    members = [q for q in pairs if q[0] == start]
+                    yield from self._emit(customer, members, firing, watermark_ms)
+                else:
+                    self.handle.registerTimer(end)
+                self.handle.registerTimer(end + self.lateness_ms)
+            if not placed:
+                yield Row(ref=r["ref"], customer_number=customer, seq=r["seq"], event_ts=r["event_ts"],
+                          window_start=None, window_end=None, firing=None, rank=None, route="late",
+                          fired_at=None)
+        self.pairs.put(pairs)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        (customer,) = key
+        watermark_ms = timerValues.getCurrentWatermarkInMs()
+        pairs = [tuple(p) for p in self.pairs.get()] if self.pairs.exists() else []
+        yield from self._fire_due(customer, pairs, watermark_ms)
+        if self._pending:
+            self.pairs.put(self._pending)
+        else:
+            self.pairs.clear()
+
+    def close(self) -> None:
+        pass
+
+
+def _ts(ms: int):
+    import datetime as dt
+
+    return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
