@@ -27,8 +27,8 @@ def _log(spark: SparkSession, base: str) -> ChangeLog:
 
 
 def read_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct messages of the three topics in arrival order."""
-    return _log(spark, base).messages()
+    """Distinct messages of the three topics in arrival order, bodies as text."""
+    return ChangeLog(spark, base, materialized=False).messages()
 
 
 def validate_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -292,11 +292,11 @@ def enrichment_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return monitor.lag_quantiles(_log(spark, base).messages())
+    return monitor.lag_quantiles(_log(spark, base).arrivals())
 
 
 def ingest_lag(spark: SparkSession, base: str) -> DataFrame:
-    return monitor.ingest_lag(_log(spark, base).messages())
+    return monitor.ingest_lag(_log(spark, base).arrivals())
 
 
 # ------------------------------------------------------------ fact route views
@@ -334,7 +334,7 @@ def changes_by_op_type(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
     log = _log(spark, base)
-    return audit.quarantine_counts(log.rejected(), log.messages())
+    return audit.quarantine_counts(log.rejected(), log.arrivals())
 
 
 def token_spellings(spark: SparkSession, base: str) -> DataFrame:

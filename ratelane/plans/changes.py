@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratelane.functions.codec import decoded_select, inspect_changes
 from ratelane.functions.schemas import FIELDS
 from ratelane.session import apply_job_conf, materialize
-from ratelane.sources.topics import read_changes
+from ratelane.sources.topics import messages_text, order_changes, read_archives, read_changes
 
 # Columns of the decoded change rows of each entity (besides the image fields).
 _HEAD = ("ref", "seq", "event_ts")
@@ -26,15 +26,23 @@ class ChangeLog:
         apply_job_conf(spark)
         self.spark = spark
         self.base = base
-        log = inspect_changes(read_changes(spark, base, slice_seconds))
+        self.slice_seconds = slice_seconds
+        # Bodies are parsed and checked where they are read; only the typed
+        # fields cross the shuffle that puts messages in arrival order.
+        inspected = inspect_changes(messages_text(read_archives(spark, base))).drop("value")
+        log = order_changes(inspected, slice_seconds)
         self.log = materialize(log) if materialized else log
         # Derived tables a job may materialize once and share between its steps.
         self.facts: DataFrame | None = None
 
     def messages(self) -> DataFrame:
-        """All distinct messages, valid or not, as read from the topics."""
-        return self.log.select("ref", "topic", "partition", "offset", "value", "event_ts",
-                               "ingested_at", "seq")
+        """All distinct messages, valid or not, with their text bodies."""
+        return read_changes(self.spark, self.base, self.slice_seconds).select(
+            "ref", "topic", "partition", "offset", "value", "event_ts", "ingested_at", "seq")
+
+    def arrivals(self) -> DataFrame:
+        """All distinct messages without bodies: topic, times and arrival position."""
+        return self.log.select("ref", "topic", "partition", "offset", "event_ts", "ingested_at", "seq")
 
     def rejected(self) -> DataFrame:
         return self.log.filter(F.col("reason").isNotNull()).select(
