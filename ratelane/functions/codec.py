@@ -65,7 +65,11 @@ def _for_entity(values: dict[str, Column], otherwise: Column | None = None) -> C
 
 
 def _field_value(raw: Column, kind: Column, field: str) -> tuple[Column, Column]:
-    """(typed value, type is acceptable) for one image field."""
+    """(typed value, type is acceptable given the typed value) for one image field.
+
+    The second item reads the typed value through its column name, so the
+    variant cast is evaluated once per field and row.
+    """
     absent = raw.isNull() | (kind == "VOID")
     if field in BIGINT_FIELDS or field in INT_FIELDS:
         target = spark_type(field).simpleString()
@@ -74,7 +78,7 @@ def _field_value(raw: Column, kind: Column, field: str) -> tuple[Column, Column]
             F.when(_is_number(kind), raw.try_cast(target))
             .when((kind == "STRING") & text.rlike(_DIGITS), text.try_cast(target))
         )
-        return value, absent | value.isNotNull()
+        return value, absent | F.col(field).isNotNull()
     ok = ~_is_container(kind)
     return F.when(ok, raw.try_cast("string")), absent | ok
 
@@ -122,11 +126,11 @@ def inspect_changes(changes: DataFrame) -> DataFrame:
     stage3 = stage2.select(
         "*",
         *[typed[f].alias(f) for f in ALL_FIELDS],
-        *[fits[f].alias(f"_fits_{f}") for f in ALL_FIELDS],
         *[F.when(~env_container[n], F.col(f"_env_{n}").try_cast("string")).alias(n)
           for n in ENVELOPE_TEXT_FIELDS],
         _any_true([env_container[n] for n in ENVELOPE_TEXT_FIELDS]).alias("_env_bad"),
     )
+    stage3 = stage3.select("*", *[fits[f].alias(f"_fits_{f}") for f in ALL_FIELDS])
 
     known = _for_entity({e: F.array(*[F.lit(f) for f in FIELDS[e]]) for e in ENTITIES})
     unknown = F.size(F.array_except(F.map_keys(image), known)) > 0

@@ -27,7 +27,7 @@ DEFAULT_CHUNK = 1 << 22
 
 
 def dense_positions(df: DataFrame, order: Sequence[str], chunk_col: Column, name: str = "seq",
-                    distinct_on: Sequence[str] = ()) -> DataFrame:
+                    distinct_on: Sequence[str] = (), counts_from: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the total order ``order``.
 
     ``chunk_col`` must be a pure function of the row that is non-decreasing in
@@ -38,17 +38,26 @@ def dense_positions(df: DataFrame, order: Sequence[str], chunk_col: Column, name
 
     With ``distinct_on``, rows equal in those columns (which must be adjacent
     in ``order``, as exact copies are) count once.
+
+    ``counts_from`` is an optional narrower frame with the same rows (at least
+    the ``order`` columns) used to count the chunks, so that expensive columns
+    of ``df`` are computed only once.
     """
     sub = "_chunk"
     w = Window.partitionBy(sub).orderBy(*order)
-    staged = df.withColumn(sub, chunk_col)
-    if distinct_on:
+
+    def distinct(frame: DataFrame) -> DataFrame:
+        staged = frame.withColumn(sub, chunk_col)
+        if not distinct_on:
+            return staged
         same = F.lit(True)
         for c in distinct_on:
             same = same & (F.lag(c).over(w) == F.col(c))
-        staged = staged.withColumn("_copy", F.coalesce(same, F.lit(False))).filter(~F.col("_copy")).drop("_copy")
-    staged = staged.withColumn("_local", F.row_number().over(w))
-    counts = staged.groupBy(sub).agg(F.count(F.lit(1)).alias("_n"))
+        return staged.withColumn("_copy", F.coalesce(same, F.lit(False))).filter(~F.col("_copy")).drop("_copy")
+
+    staged = distinct(df).withColumn("_local", F.row_number().over(w))
+    source = distinct(counts_from.select(*order)) if counts_from is not None else staged
+    counts = source.groupBy(sub).agg(F.count(F.lit(1)).alias("_n"))
     # One row per chunk present in the data.
     before = Window.orderBy(sub).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(sub, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))

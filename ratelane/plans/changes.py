@@ -29,8 +29,9 @@ class ChangeLog:
         self.slice_seconds = slice_seconds
         # Bodies are parsed and checked where they are read; only the typed
         # fields cross the shuffle that puts messages in arrival order.
-        inspected = inspect_changes(messages_text(read_archives(spark, base))).drop("value")
-        log = order_changes(inspected, slice_seconds)
+        raw = messages_text(read_archives(spark, base))
+        inspected = inspect_changes(raw).drop("value")
+        log = order_changes(inspected, slice_seconds, keys=raw)
         self.log = materialize(log) if materialized else log
         # Derived tables a job may materialize once and share between its steps.
         self.facts: DataFrame | None = None

@@ -42,18 +42,23 @@ def materialize(df, eager: bool = True):
     """Cut the lineage of ``df`` at a stage boundary of a job.
 
     With a checkpoint folder configured (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``) the rows are written there, so later
-    stages and retries after a lost executor read them back instead of
-    recomputing the whole plan. Without one, the rows are persisted to memory
-    and disk; every operator in this package is deterministic, so a lost block
-    is recomputed to the same rows.
+    ``SparkContext.setCheckpointDir``) the rows are written there as a Parquet
+    table in one pass and read back, so later stages and retries after a lost
+    executor read the table instead of recomputing the whole plan. Without
+    one, the rows are persisted to memory and disk; every operator in this
+    package is deterministic, so a lost block is recomputed to the same rows.
     """
     from pyspark import StorageLevel
 
     spark = df.sparkSession
     if checkpoint_dir(spark):
-        return df.checkpoint(eager=eager)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        path = scratch_folder(spark, "table")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if eager:
+        out.count()
+    return out
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

@@ -37,11 +37,20 @@ def read_archive(spark: SparkSession, path: str, entity: str) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, base: str) -> DataFrame:
-    """The three topic archives under ``base``, unioned, copies included."""
+    """The three topic archives under ``base``, unioned, copies included.
+
+    Bodies are parsed where they are read. When the files give fewer input
+    splits than the cluster has cores (small archives of one row group each),
+    the rows are first spread over all cores so that parsing does not run on
+    a handful of tasks; large archives are read split by split, unshuffled.
+    """
     frames = [read_archive(spark, archive_path(base, e), e) for e in ENTITIES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
+    cores = spark.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < cores:
+        out = out.repartition(cores)
     return out
 
 
@@ -56,16 +65,17 @@ def messages_text(raw: DataFrame) -> DataFrame:
     )
 
 
-def order_changes(messages: DataFrame, slice_seconds: int = 1) -> DataFrame:
+def order_changes(messages: DataFrame, slice_seconds: int = 1, keys: DataFrame | None = None) -> DataFrame:
     """Drop archive copies and attach the dense arrival position ``seq``.
 
     Messages are numbered within slices of ``slice_seconds`` of arrival time;
     copies of a message share its arrival time and are adjacent in arrival
-    order, so they are removed in the same pass.
+    order, so they are removed in the same pass. ``keys`` may give the same
+    messages with only their arrival columns, to count slices cheaply.
     """
     chunk = F.floor(F.unix_micros("ingested_at") / F.lit(slice_seconds * 1_000_000)).cast("long")
     return dense_positions(messages, ARRIVAL_ORDER, chunk, "seq",
-                           distinct_on=("entity_rank", "partition", "offset"))
+                           distinct_on=("entity_rank", "partition", "offset"), counts_from=keys)
 
 
 def read_changes(spark: SparkSession, base: str, slice_seconds: int = 1) -> DataFrame:
