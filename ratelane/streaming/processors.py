@@ -16,6 +16,8 @@ PHONE_LIST_SCHEMA = ("ref string, address_id bigint, seq bigint, event_ts timest
                      "phone_refs array<string>, phone_count int")
 ADDRESS_PHONES_SCHEMA = ("ref string, address_id bigint, customer_number bigint, seq bigint, "
                          "event_ts timestamp, address_ref string, phone_refs array<string>")
+# The address-phone rows with the owner the address had before the row.
+ADDRESS_PHONES_OWNER_SCHEMA = ADDRESS_PHONES_SCHEMA + ", previous_owner bigint"
 FACT_SCHEMA = ("ref string, customer_number bigint, seq bigint, event_ts timestamp, customer_ref string, "
                "address_id bigint, address_ref string, phone_refs array<string>")
 
@@ -48,9 +50,13 @@ class AddressPhoneProcessor(StatefulProcessor):
     Input rows carry ``kind`` ('address' or 'phone'); address rows carry the owner.
     State: the aggregated phone list, the latest address version and how many
     phones of the list the joiner holds (the list as of the last phone that
-    arrived once the address was known).
+    arrived once the address was known). With ``with_previous_owner`` each
+    row also tells the owner before it, for the all-addresses join.
     """
 
+    def __init__(self, with_previous_owner: bool = False):
+        self.with_previous_owner = with_previous_owner
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.phones = handle.getListState("phones", "ref string")
         self.address = handle.getValueState("address", "ref string, owner bigint")
@@ -69,10 +75,15 @@ class AddressPhoneProcessor(StatefulProcessor):
                 if address is None:
                     continue
                 held = len(phones)
+                previous = address[1]
             else:
+                previous = address[1] if address is not None else None
                 address = (r["ref"], r["owner"])
-            yield Row(ref=r["ref"], address_id=address_id, customer_number=address[1], seq=r["seq"],
-                      event_ts=r["event_ts"], address_ref=address[0], phone_refs=list(phones[:held]))
+            row = dict(ref=r["ref"], address_id=address_id, customer_number=address[1], seq=r["seq"],
+                       event_ts=r["event_ts"], address_ref=address[0], phone_refs=list(phones[:held]))
+            if self.with_previous_owner:
+                row["previous_owner"] = previous
+            yield Row(**row)
         if new_phones:
             self.phones.appendList([(p,) for p in new_phones])
         if address is not None:
@@ -230,3 +241,57 @@ def _ts(ms: int):
     import datetime as dt
 
     return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
+
+
+ALL_ADDRESS_FACT_SCHEMA = ("ref string, customer_number bigint, seq bigint, event_ts timestamp, customer_ref string, "
+                           "addresses array<struct<address_id:bigint,address_ref:string,phone_refs:array<string>>>")
+
+
+class AllAddressFactProcessor(StatefulProcessor):
+    """Facts listing every address a customer currently owns.
+
+    Input rows: customer changes (kind 'customer'), address-phone rows for the
+    owner after the row (kind 'own') and for the owner before it when the
+    owner changed (kind 'release'). State: the latest customer version, the
+    owned addresses with their phone lists and whether the customer ever
+    owned an address.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.customer = handle.getValueState("customer", "ref string")
+        self.owned = handle.getMapState("owned", "address_id bigint",
+                                        "address_ref string, phone_refs array<string>")
+        self.ever = handle.getValueState("ever", "flag boolean")
+
+    def handleInputRows(self, key, rows, timerValues):
+        (customer_number,) = key
+        customer = self.customer.get()[0] if self.customer.exists() else None
+        ever = self.ever.exists()
+        owned = {k[0]: (v[0], list(v[1] or [])) for k, v in self.owned.iterator()} if self.owned.exists() else {}
+        changed = set()
+        for r in sorted(rows, key=lambda r: r["seq"]):
+            if r["kind"] == "customer":
+                customer = r["ref"]
+            elif r["kind"] == "own":
+                owned[r["address_id"]] = (r["address_ref"], list(r["phone_refs"] or []))
+                changed.add(r["address_id"])
+                ever = True
+            else:
+                owned.pop(r["address_id"], None)
+                changed.add(r["address_id"])
+            if customer is not None and ever:
+                items = [(a, owned[a][0], list(owned[a][1])) for a in sorted(owned)]
+                yield Row(ref=r["ref"], customer_number=customer_number, seq=r["seq"], event_ts=r["event_ts"],
+                          customer_ref=customer, addresses=items)
+        if customer is not None:
+            self.customer.update((customer,))
+        if ever:
+            self.ever.update((True,))
+        for a in changed:
+            if a in owned:
+                self.owned.updateValue((a,), owned[a])
+            elif self.owned.containsKey((a,)):
+                self.owned.removeKey((a,))
+
+    def close(self) -> None:
+        pass
