@@ -20,9 +20,15 @@ from ratelane.session import materialize, scratch_folder
 
 
 def _log(spark: SparkSession, base: str) -> ChangeLog:
+    """The change log for jobs that read it several times (joins, limiter): materialized once."""
     return ChangeLog(spark, base)
 
 
+def _log_once(spark: SparkSession, base: str) -> ChangeLog:
+    """The change log for single-pass reports: not materialized, Spark prunes what is unused."""
+    return ChangeLog(spark, base, materialized=False)
+
+
 # ------------------------------------------------------------ reading, decoding
 
 
@@ -33,19 +39,19 @@ def read_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_changes(spark: SparkSession, base: str) -> DataFrame:
     """Messages the job cannot decode or key, with the first reason that applies."""
-    return _log(spark, base).rejected()
+    return _log_once(spark, base).rejected()
 
 
 def decode_customers(spark: SparkSession, base: str) -> DataFrame:
-    return _log(spark, base).decoded("customer")
+    return _log_once(spark, base).decoded("customer")
 
 
 def decode_addresses(spark: SparkSession, base: str) -> DataFrame:
-    return _log(spark, base).decoded("address")
+    return _log_once(spark, base).decoded("address")
 
 
 def decode_phones(spark: SparkSession, base: str) -> DataFrame:
-    return _log(spark, base).decoded("phone")
+    return _log_once(spark, base).decoded("phone")
 
 
 # ------------------------------------------------------------ joins
@@ -57,7 +63,7 @@ def merge_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def phone_lists(spark: SparkSession, base: str) -> DataFrame:
-    return enrich.phone_lists(_log(spark, base).keys("phone"))
+    return enrich.phone_lists(_log_once(spark, base).keys("phone"))
 
 
 def address_phones(spark: SparkSession, base: str) -> DataFrame:
@@ -292,11 +298,11 @@ def enrichment_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return monitor.lag_quantiles(_log(spark, base).arrivals())
+    return monitor.lag_quantiles(_log_once(spark, base).arrivals())
 
 
 def ingest_lag(spark: SparkSession, base: str) -> DataFrame:
-    return monitor.ingest_lag(_log(spark, base).arrivals())
+    return monitor.ingest_lag(_log_once(spark, base).arrivals())
 
 
 # ------------------------------------------------------------ fact route views
@@ -329,7 +335,7 @@ def never_accepted_facts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def changes_by_op_type(spark: SparkSession, base: str) -> DataFrame:
-    return audit.changes_by_op_type(_log(spark, base).valid())
+    return audit.changes_by_op_type(_log_once(spark, base).valid())
 
 
 def quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -338,11 +344,11 @@ def quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def token_spellings(spark: SparkSession, base: str) -> DataFrame:
-    return audit.token_spellings(_log(spark, base).valid())
+    return audit.token_spellings(_log_once(spark, base).valid())
 
 
 def producer_resends(spark: SparkSession, base: str) -> DataFrame:
-    return audit.producer_resends(_log(spark, base).valid())
+    return audit.producer_resends(_log_once(spark, base).valid())
 
 
 def hidden_phones(spark: SparkSession, base: str) -> DataFrame:
@@ -351,20 +357,20 @@ def hidden_phones(spark: SparkSession, base: str) -> DataFrame:
 
 
 def owner_changes(spark: SparkSession, base: str) -> DataFrame:
-    log = _log(spark, base)
+    log = _log_once(spark, base)
     return enrich.owner_changes(log.decoded("address"))
 
 
 def latest_customers(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.latest_customers(_log(spark, base).decoded("customer"))
+    return snapshots.latest_customers(_log_once(spark, base).decoded("customer"))
 
 
 def latest_addresses(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.latest_addresses(_log(spark, base).decoded("address"))
+    return snapshots.latest_addresses(_log_once(spark, base).decoded("address"))
 
 
 def current_phone_lists(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.current_phone_lists(_log(spark, base).keys("phone"))
+    return snapshots.current_phone_lists(_log_once(spark, base).keys("phone"))
 
 
 def current_customer_facts(spark: SparkSession, base: str) -> DataFrame:

@@ -32,6 +32,7 @@ class ChangeLog:
         raw = messages_text(read_archives(spark, base))
         inspected = inspect_changes(raw).drop("value")
         log = order_changes(inspected, slice_seconds, keys=raw)
+        self.materialized = materialized
         self.log = materialize(log) if materialized else log
         # Derived tables a job may materialize once and share between its steps.
         self.facts: DataFrame | None = None
@@ -42,8 +43,15 @@ class ChangeLog:
             "ref", "topic", "partition", "offset", "value", "event_ts", "ingested_at", "seq")
 
     def arrivals(self) -> DataFrame:
-        """All distinct messages without bodies: topic, times and arrival position."""
-        return self.log.select("ref", "topic", "partition", "offset", "event_ts", "ingested_at", "seq")
+        """All distinct messages without bodies: topic, times and arrival position.
+
+        Taken from the materialized log when there is one; otherwise ordered
+        straight from the archives without parsing any body.
+        """
+        cols = ("ref", "topic", "partition", "offset", "event_ts", "ingested_at", "seq")
+        if self.materialized:
+            return self.log.select(*cols)
+        return read_changes(self.spark, self.base, self.slice_seconds).select(*cols)
 
     def rejected(self) -> DataFrame:
         return self.log.filter(F.col("reason").isNotNull()).select(
