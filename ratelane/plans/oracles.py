@@ -264,18 +264,131 @@ CUSTOMER_FACTS_SQL = _JOINS + """
 SELECT ref, customer_number, seq, event_ts, customer_ref, address_id, address_ref, phone_refs FROM facts
 """
 
-# Every fact and sliding window pair, ranked by arrival (size 300 s, slide 60 s, N = 10).
-ROUTE_FACTS_SQL = _JOINS + """,
+def _pairs(size: int, slide: int) -> str:
+    """Fact and window pairs for windows of ``size`` seconds sliding by ``slide``."""
+    return f""",
 pairs AS (
   SELECT f.ref, f.customer_number, f.seq, f.event_ts,
-         make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 300) * 1000000) AS window_end
+         make_timestamp(s * 1000000) AS window_start, make_timestamp((s + {size}) * 1000000) AS window_end
   FROM facts f, LATERAL (
-    SELECT unnest(range(((epoch_ms(f.event_ts) // 1000 - 299 + 59) // 60) * 60,
-                        (epoch_ms(f.event_ts) // 1000) // 60 * 60 + 1, 60)) AS s)
-)
+    SELECT unnest(range(((epoch_ms(f.event_ts) // 1000 - {size - 1} + {slide - 1}) // {slide}) * {slide},
+                        (epoch_ms(f.event_ts) // 1000) // {slide} * {slide} + 1, {slide})) AS s)
+)"""
+
+
+def _routed(size: int, slide: int, order: str) -> str:
+    return _JOINS + _pairs(size, slide) + f"""
 SELECT ref, customer_number, seq, event_ts, window_start, window_end, CAST(rank AS INTEGER) AS rank,
        CASE WHEN rank <= 10 THEN 'accepted' ELSE 'discarded' END AS route
-FROM (SELECT *, row_number() OVER (PARTITION BY customer_number, window_start ORDER BY seq) AS rank FROM pairs)
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_number, window_start ORDER BY {order}) AS rank
+      FROM pairs)
+"""
+
+
+# Every fact and sliding window pair, ranked by arrival (size 300 s, slide 60 s, N = 10).
+ROUTE_FACTS_SQL = _routed(300, 60, "seq")
+# The same ranked by event time, ties by arrival.
+LIMIT_BY_EVENT_TIME_SQL = _routed(300, 60, "event_ts, seq")
+# One decision per fact: tumbling five-minute windows.
+TUMBLING_LIMIT_SQL = _routed(300, 300, "seq")
+
+SLIDING_WINDOWS_SQL = _JOINS + _pairs(300, 60) + """
+SELECT ref, customer_number, seq, event_ts, window_start, window_end FROM pairs
+"""
+
+WINDOW_COUNTS_SQL = _JOINS + _pairs(300, 60) + """
+SELECT customer_number, window_start, window_end, count(*) AS total, least(count(*), 10) AS accepted,
+       count(*) - least(count(*), 10) AS discarded
+FROM pairs GROUP BY customer_number, window_start, window_end
+"""
+
+WINDOW_FILL_HISTOGRAM_SQL = _JOINS + _pairs(300, 60) + """
+SELECT total, count(*) AS windows FROM (
+  SELECT count(*) AS total FROM pairs GROUP BY customer_number, window_start) GROUP BY total
+"""
+
+# Per fact: the highest event time of all earlier facts minus 30 s.
+_WATERMARKED = _JOINS + """,
+wm AS (
+  SELECT *, max(event_ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - INTERVAL 30 SECOND AS watermark
+  FROM facts
+)"""
+
+WATERMARK_SQL = _WATERMARKED + """
+SELECT ref, seq, event_ts, watermark FROM wm
+"""
+
+# Facts whose every window has expired (allowed lateness 60 s).
+LATE_DROPPED_SQL = _WATERMARKED + """
+SELECT ref, customer_number, seq, event_ts, watermark FROM wm
+WHERE watermark >= make_timestamp(((epoch_ms(event_ts) // 1000) // 60 * 60 + 300 + 60) * 1000000)
+"""
+
+# Limiter rows with late re-firings (size 300 s, slide 60 s, N = 10, lateness 60 s).
+LATE_REFIRE_SQL = _WATERMARKED.replace("FROM facts\n)", "FROM facts\n)") + """,
+wpairs AS (
+  SELECT w.ref, w.customer_number, w.seq, w.event_ts, w.watermark,
+         make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 300) * 1000000) AS window_end
+  FROM wm w, LATERAL (
+    SELECT unnest(range(((epoch_ms(w.event_ts) // 1000 - 299 + 59) // 60) * 60,
+                        (epoch_ms(w.event_ts) // 1000) // 60 * 60 + 1, 60)) AS s)
+),
+classified AS (
+  SELECT *, CASE WHEN watermark IS NULL OR watermark < window_end THEN 'on_time'
+                 WHEN watermark < window_end + INTERVAL 60 SECOND THEN 'late' ELSE 'expired' END AS lateness
+  FROM wpairs
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_number, window_start ORDER BY seq) AS rank,
+         count(*) FILTER (WHERE lateness = 'on_time') OVER (PARTITION BY customer_number, window_start) AS n_on_time,
+         count(*) FILTER (WHERE lateness = 'late') OVER (PARTITION BY customer_number, window_start) AS n_late
+  FROM classified WHERE lateness <> 'expired'
+)
+SELECT ref, customer_number, seq, event_ts, window_start, window_end, CAST(firing AS INTEGER) AS firing,
+       CAST(rank AS INTEGER) AS rank, CASE WHEN rank <= 10 THEN 'accepted' ELSE 'discarded' END AS route
+FROM ranked, LATERAL (
+  SELECT unnest(range(CASE WHEN lateness = 'on_time' THEN 0 ELSE rank - n_on_time END, n_late + 1)) AS firing)
+"""
+
+LIMITER_COUNTERS_SQL = "SELECT count(*) FILTER (WHERE route = 'accepted') AS records_emitted, " \
+    "count(*) FILTER (WHERE route = 'discarded') AS records_discarded FROM (" + LATE_REFIRE_SQL + ")"
+
+_ROUTE_COUNTS = """
+SELECT ref, customer_number, seq, event_ts,
+       CAST(count(*) FILTER (WHERE route = 'accepted') AS INTEGER) AS accepted_windows,
+       CAST(count(*) FILTER (WHERE route = 'discarded') AS INTEGER) AS discarded_windows
+FROM ({}) GROUP BY ref, customer_number, seq, event_ts
+"""
+
+MIXED_ROUTE_FACTS_SQL = ("SELECT ref, customer_number, accepted_windows, discarded_windows FROM ("
+                         + _ROUTE_COUNTS.format(ROUTE_FACTS_SQL) + ") WHERE accepted_windows > 0 AND discarded_windows > 0")
+ACCEPTED_FACTS_SQL = ("SELECT ref, customer_number, seq, event_ts, accepted_windows FROM ("
+                      + _ROUTE_COUNTS.format(ROUTE_FACTS_SQL) + ") WHERE accepted_windows > 0")
+NEVER_ACCEPTED_FACTS_SQL = ("SELECT ref, customer_number, seq, event_ts, accepted_windows + discarded_windows AS windows "
+                            "FROM (" + _ROUTE_COUNTS.format(ROUTE_FACTS_SQL) + ") WHERE accepted_windows = 0")
+
+ORPHAN_PHONES_SQL = _BASE + """
+SELECT p.ref, p.address_id, p.seq, p.event_ts, a.first_seq IS NOT NULL AS address_seen_later
+FROM decoded p LEFT JOIN (SELECT address_id, min(seq) AS first_seq FROM decoded WHERE entity = 'address'
+                          GROUP BY address_id) a USING (address_id)
+WHERE p.entity = 'phone' AND (a.first_seq IS NULL OR a.first_seq > p.seq)
+"""
+
+CURRENT_PHONE_LISTS_SQL = _BASE + """
+SELECT address_id, list(ref ORDER BY seq) AS phone_refs, count(*) AS phone_count
+FROM decoded WHERE entity = 'phone' GROUP BY address_id
+"""
+
+CURRENT_CUSTOMER_FACTS_SQL = _JOINS + """
+SELECT customer_number, ref, seq, event_ts, customer_ref, address_id, address_ref, phone_refs
+FROM facts QUALIFY row_number() OVER (PARTITION BY customer_number ORDER BY seq DESC) = 1
+"""
+
+MERGE_CHANGES_SQL = _BASE + """
+SELECT ref, entity, seq, event_ts, CASE WHEN entity <> 'phone' THEN customer_number END AS customer_number,
+       CASE WHEN entity <> 'customer' THEN address_id END AS address_id
+FROM decoded
 """
 
 # Per topic and hour of arrival: messages, late arrivals (over 30 s) and the worst delay.
@@ -322,6 +435,22 @@ ORACLE_SQL = {
     "address_phones": ADDRESS_PHONES_SQL,
     "customer_facts": CUSTOMER_FACTS_SQL,
     "route_facts": ROUTE_FACTS_SQL,
+    "limit_by_event_time": LIMIT_BY_EVENT_TIME_SQL,
+    "tumbling_limit": TUMBLING_LIMIT_SQL,
+    "sliding_windows": SLIDING_WINDOWS_SQL,
+    "window_counts": WINDOW_COUNTS_SQL,
+    "window_fill_histogram": WINDOW_FILL_HISTOGRAM_SQL,
+    "watermark": WATERMARK_SQL,
+    "late_dropped": LATE_DROPPED_SQL,
+    "late_refire": LATE_REFIRE_SQL,
+    "limiter_counters": LIMITER_COUNTERS_SQL,
+    "mixed_route_facts": MIXED_ROUTE_FACTS_SQL,
+    "accepted_facts": ACCEPTED_FACTS_SQL,
+    "never_accepted_facts": NEVER_ACCEPTED_FACTS_SQL,
+    "orphan_phones": ORPHAN_PHONES_SQL,
+    "current_phone_lists": CURRENT_PHONE_LISTS_SQL,
+    "current_customer_facts": CURRENT_CUSTOMER_FACTS_SQL,
+    "merge_changes": MERGE_CHANGES_SQL,
     "ingest_lag": INGEST_LAG_SQL,
     "validate_backlog": VALIDATE_BACKLOG_SQL,
 }
