@@ -197,15 +197,17 @@ def envelope_struct(entity: str, prefix: str = "") -> Column:
     """The job's envelope of a decoded change as a struct, upper-case image fields.
 
     Tokens are written under the job's names; values come from either input
-    spelling (already merged when decoding).
+    spelling (already merged when decoding). A message without a tokens
+    object (column ``tokens_present`` false) gets ``tokens: null``.
     """
     p = prefix
+    tokens = F.struct(
+        F.col(f"{p}last_upd_date").alias(JOB_TOKEN_KEYS[0]),
+        F.col(f"{p}source_sys").alias(JOB_TOKEN_KEYS[1]),
+    )
     return F.struct(
         F.col(f"{p}event_id").alias("event_id"),
-        F.struct(
-            F.col(f"{p}last_upd_date").alias(JOB_TOKEN_KEYS[0]),
-            F.col(f"{p}source_sys").alias(JOB_TOKEN_KEYS[1]),
-        ).alias("tokens"),
+        F.when(F.col(f"{p}tokens_present"), tokens).alias("tokens"),
         F.col(f"{p}op_table").alias("op_table"),
         F.col(f"{p}op_type").alias("op_type"),
         F.col(f"{p}op_ts").alias("op_ts"),

@@ -104,8 +104,8 @@ def customer_facts_all_addresses(spark: SparkSession, base: str) -> DataFrame:
 def encode_facts(spark: SparkSession, base: str) -> DataFrame:
     """Each fact as the nested JSON document the output topics carry."""
     log = _log(spark, base)
-    return fact_documents(facts_of(log), log.decoded("customer"), log.decoded("address"),
-                          log.decoded("phone"))
+    return fact_documents(facts_of(log), log.envelopes("customer"), log.envelopes("address"),
+                          log.envelopes("phone"))
 
 
 # ------------------------------------------------------------ limiter
@@ -206,7 +206,8 @@ def enrich_and_limit(spark: SparkSession, base: str, params: LimiterParams = Lim
     enforce_valid(log, quarantine)
     facts = facts_with_watermark(log, params)
     rows = lim.late_refire(facts, params).select(*_PAIR, "firing", "rank", "route")
-    docs = fact_documents(facts_of(log), log.decoded("customer"), log.decoded("address"), log.decoded("phone"))
+    docs = fact_documents(facts_of(log), log.envelopes("customer"), log.envelopes("address"),
+                          log.envelopes("phone"))
     return rows.join(docs.withColumnRenamed("json", "payload"), "ref")
 
 

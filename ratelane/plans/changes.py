@@ -64,6 +64,11 @@ class ChangeLog:
         """Typed change rows of one entity; lower-case image columns."""
         return self.valid().filter(F.col("entity") == entity).select(*_HEAD, *decoded_select(entity))
 
+    def envelopes(self, entity: str) -> DataFrame:
+        """Decoded rows of one entity plus ``tokens_present``, for rendering envelopes."""
+        return self.valid().filter(F.col("entity") == entity).select(
+            *_HEAD, *decoded_select(entity), F.col("token_keys").isNotNull().alias("tokens_present"))
+
     def keys(self, entity: str) -> DataFrame:
         """Slim valid changes of one entity: ref, seq, event_ts and the join keys."""
         cols = {"customer": ["customer_number"], "address": ["address_id", "customer_number"],

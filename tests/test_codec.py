@@ -87,3 +87,20 @@ def test_invalid_utf8_is_malformed(spark, bad):
     text = messages_text(df)
     assert text.first()["value"] is None
     assert inspect_changes(text).first()["reason"] == "malformed"
+
+
+def test_envelope_json_keeps_nulls_and_missing_tokens(spark):
+    from ratelane.functions.codec import envelope_struct, to_json_keep_nulls
+
+    bodies = ['{"event_id":"e1","after":{"ADDRESS_ID":7}}',
+              '{"event_id":"e2","tokens":{"SOURCE_SYS":"S"},"after":{"ADDRESS_ID":8,"CONTACT_NAME":"  A "}}']
+    df = spark.createDataFrame([(f"r{i}", "phone", b) for i, b in enumerate(bodies)],
+                               "ref string, entity string, value string")
+    rows = (inspect_changes(df)
+            .select("ref", *decoded_select("phone"), F.col("token_keys").isNotNull().alias("tokens_present"))
+            .select("ref", to_json_keep_nulls(envelope_struct("phone")).alias("json")).orderBy("ref").collect())
+    first, second = (json.loads(r["json"]) for r in rows)
+    assert first["tokens"] is None and first["op_type"] is None
+    assert first["after"] == {"ADDRESS_ID": 7, "CONTACT_NAME": None, "TELEPHONE_NUMBER": None, "TELEPHONE_TYPE": None}
+    assert second["tokens"] == {"ggsLastUpdDate": None, "sourceSys": "S"}
+    assert second["after"]["CONTACT_NAME"] == "  A "
