@@ -31,7 +31,8 @@ class ChangeLog:
         # fields cross the shuffle that puts messages in arrival order.
         raw = messages_text(read_archives(spark, base))
         inspected = inspect_changes(raw).drop("value")
-        log = order_changes(inspected, slice_seconds, keys=raw)
+        keys = read_archives(spark, base, spread=False)
+        log = order_changes(inspected, slice_seconds, keys=keys)
         self.materialized = materialized
         self.log = materialize(log) if materialized else log
         # Derived tables a job may materialize once and share between its steps.

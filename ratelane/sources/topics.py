@@ -36,7 +36,7 @@ def read_archive(spark: SparkSession, path: str, entity: str) -> DataFrame:
     )
 
 
-def read_archives(spark: SparkSession, base: str) -> DataFrame:
+def read_archives(spark: SparkSession, base: str, spread: bool = True) -> DataFrame:
     """The three topic archives under ``base``, unioned, copies included.
 
     Bodies are parsed where they are read. When the files give fewer input
@@ -49,7 +49,7 @@ def read_archives(spark: SparkSession, base: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     cores = spark.sparkContext.defaultParallelism
-    if out.rdd.getNumPartitions() < cores:
+    if spread and out.rdd.getNumPartitions() < cores:
         out = out.repartition(cores)
     return out
 
