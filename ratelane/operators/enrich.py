@@ -145,8 +145,8 @@ def customer_facts_all_addresses(customers: DataFrame, joined: DataFrame,
     address-phone row at or before the trigger (an as-of lookup per address,
     chunked like the other scans), and keeping the addresses still owned by c.
     """
-    by_address = Window.partitionBy("address_id").orderBy("seq")
-    rows = joined.withColumn("_prev_owner", F.lag("customer_number").over(by_address))
+    rows = running_last(joined.withColumn("_owner", F.col("customer_number")), ["address_id"], "seq", ["_owner"],
+                        chunk=chunk, include_current=False).withColumnRenamed("_owner_last", "_prev_owner")
 
     new_owner = rows.select("ref", "customer_number", "seq", "event_ts",
                             F.lit(None).cast("string").alias("_cust"), F.lit(True).alias("_owns"))
@@ -200,11 +200,12 @@ def hidden_phones(addresses: DataFrame, phones: DataFrame) -> DataFrame:
     )
 
 
-def owner_changes(addresses: DataFrame) -> DataFrame:
+def owner_changes(addresses: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Address changes naming another owner than the address's previous version."""
-    prev = F.lag("customer_number").over(Window.partitionBy("address_id").orderBy("seq"))
+    previous = running_last(addresses.withColumn("_owner", F.col("customer_number")), ["address_id"], "seq",
+                            ["_owner"], chunk=chunk, include_current=False)
     return (
-        addresses.withColumn("old_customer_number", prev)
+        previous.withColumnRenamed("_owner_last", "old_customer_number")
         .filter(F.col("old_customer_number").isNotNull()
                 & (F.col("old_customer_number") != F.col("customer_number")))
         .select("ref", "address_id", "seq", "event_ts", "old_customer_number",

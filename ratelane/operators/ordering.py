@@ -73,9 +73,10 @@ def chunk_of(order_col: str, chunk: int) -> Column:
 
 
 def running_last(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
-                 chunk: int = DEFAULT_CHUNK, suffix: str = "_last") -> DataFrame:
+                 chunk: int = DEFAULT_CHUNK, suffix: str = "_last", include_current: bool = True) -> DataFrame:
     """For each row, the last non-null value of each ``values`` column among the
-    rows of the same ``keys`` with ``order`` up to and including its own.
+    rows of the same ``keys`` with ``order`` up to and including its own (or,
+    with ``include_current=False``, strictly before it).
 
     Adds ``<value><suffix>`` columns. ``order`` must be a dense-ish unique
     position (such as ``seq``); rows are split into chunks of ``chunk`` positions.
@@ -83,19 +84,19 @@ def running_last(df: DataFrame, keys: Sequence[str], order: str, values: Sequenc
     keys = list(keys)
     sub = "_chunk"
     local_w = (Window.partitionBy(*keys, sub).orderBy(order)
-               .rowsBetween(Window.unboundedPreceding, 0))
+               .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
     staged = df.withColumn(sub, chunk_of(order, chunk))
     for v in values:
         staged = staged.withColumn(f"_loc_{v}", F.last(v, ignorenulls=True).over(local_w))
 
-    # Per key and chunk: the chunk's final values (its last row's running values).
-    summary = staged.groupBy(*keys, sub).agg(
-        F.max_by(F.struct(*[F.col(f"_loc_{v}").alias(v) for v in values]), F.col(order)).alias("_end")
-    )
+    # Per key and chunk: the chunk's last non-null value of each column.
+    summary = staged.groupBy(*keys, sub).agg(*[
+        F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col(order))).alias(f"_end_{v}") for v in values
+    ])
     prev = Window.partitionBy(*keys).orderBy(sub).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys, sub,
-        *[F.last(F.col("_end")[v], ignorenulls=True).over(prev).alias(f"_carry_{v}") for v in values],
+        *[F.last(f"_end_{v}", ignorenulls=True).over(prev).alias(f"_carry_{v}") for v in values],
     )
     out = staged.join(carry, [*keys, sub], "left")
     for v in values:

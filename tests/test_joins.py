@@ -116,3 +116,18 @@ def test_random_all_address_facts_match_model(spark, chunk):
                    tuple((a, ar, tuple(p)) for a, ar, p in r["addresses"]))
                   for r in model.all_address_facts(changes))
     assert got == want
+
+
+@pytest.mark.parametrize("chunk", [1 << 20, 3])
+def test_owner_changes_match_previous_version(spark, chunk):
+    changes = random_changes(21, n=200)
+    f = changes_frame(spark, changes)
+    got = sorted((r["ref"], r["old_customer_number"], r["new_customer_number"])
+                 for r in enrich.owner_changes(f["address"], chunk=chunk).collect())
+    last, want = {}, []
+    for c in sorted((c for c in changes if c["entity"] == "address"), key=lambda c: c["seq"]):
+        prev = last.get(c["address_id"])
+        if prev is not None and prev != c["customer_number"]:
+            want.append((c["ref"], prev, c["customer_number"]))
+        last[c["address_id"]] = c["customer_number"]
+    assert got == sorted(want)
