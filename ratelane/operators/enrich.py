@@ -184,19 +184,29 @@ def customer_facts_all_addresses(customers: DataFrame, joined: DataFrame,
         F.coalesce("addresses", F.array().cast(f"array<{ADDRESS_ITEM}>")).alias("addresses"))
 
 
-def hidden_phones(addresses: DataFrame, phones: DataFrame) -> DataFrame:
-    """Address-phone rows emitted with no phones although phones of the address were received."""
-    w = _run("address_id")
+def hidden_phones(addresses: DataFrame, phones: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Address-phone rows emitted with no phones although phones of the address were received.
+
+    An address version shows no phones exactly when no phone arrived between
+    the address's first version and it; the phones it hides are then the
+    ones that arrived before the first version. Both counts are per-address
+    aggregates; the latest phone before each address version comes from a
+    chunked scan, so a hot address is split like any other key.
+    """
+    first = addresses.groupBy("address_id").agg(F.min("seq").alias("_first_addr"))
+    early = (phones.join(first, "address_id")
+             .filter(F.col("seq") < F.col("_first_addr"))
+             .groupBy("address_id").agg(F.count(F.lit(1)).cast("int").alias("hidden_count")))
+    union = (addresses.select("ref", "address_id", "seq", F.lit(True).alias("_is_address"),
+                              F.lit(None).cast("bigint").alias("_phone_seq"))
+             .unionByName(phones.select("ref", "address_id", "seq", F.lit(False).alias("_is_address"),
+                                        F.col("seq").alias("_phone_seq"))))
+    scanned = running_last(union, ["address_id"], "seq", ["_phone_seq"], chunk=chunk)
     return (
-        _address_phone_union(addresses, phones)
-        .select("ref", "address_id", "seq",
-                F.min(F.when(F.col("_addr_ref").isNotNull(), F.col("seq"))).over(w).alias("_first_addr"),
-                F.max(F.when(F.col("_phone_ref").isNotNull(), F.col("seq"))).over(w).alias("_last_phone"),
-                F.count("_phone_ref").over(w).alias("_phones_so_far"))
-        .filter(F.col("_first_addr").isNotNull()
-                & ~F.coalesce(F.col("_last_phone") > F.col("_first_addr"), F.lit(False))
-                & (F.col("_phones_so_far") > 0))
-        .select("ref", "address_id", "seq", F.col("_phones_so_far").cast("int").alias("hidden_count"))
+        scanned.filter(F.col("_is_address"))
+        .join(first, "address_id").join(early, "address_id")
+        .filter(F.col("_phone_seq_last") < F.col("_first_addr"))
+        .select("ref", "address_id", "seq", "hidden_count")
     )
 
 

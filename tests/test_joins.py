@@ -131,3 +131,19 @@ def test_owner_changes_match_previous_version(spark, chunk):
             want.append((c["ref"], prev, c["customer_number"]))
         last[c["address_id"]] = c["customer_number"]
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("chunk", [1 << 20, 4])
+def test_hidden_phones_match_model(spark, chunk):
+    changes = random_changes(31, n=250)
+    f = changes_frame(spark, changes)
+    got = sorted((r["ref"], r["hidden_count"]) for r in enrich.hidden_phones(f["address"], f["phone"], chunk).collect())
+    seen, want, phones_before = {}, [], {}
+    for c in sorted(changes, key=lambda c: c["seq"]):
+        if c["entity"] == "phone":
+            phones_before[c["address_id"]] = phones_before.get(c["address_id"], 0) + 1
+        seen[c["ref"]] = phones_before.get(c["address_id"], 0)
+    for ap in model.joins(changes)["address_phones"]:
+        if not ap["phone_refs"] and seen[ap["ref"]] > 0:
+            want.append((ap["ref"], seen[ap["ref"]]))
+    assert got == sorted(want)
