@@ -221,7 +221,10 @@ class WindowLimiterProcessor(StatefulProcessor):
                 yield Row(ref=r["ref"], customer_number=customer, seq=r["seq"], event_ts=r["event_ts"],
                           window_start=None, window_end=None, firing=None, rank=None, route="late",
                           fired_at=None)
-        self.pairs.put(pairs)
+        if pairs:
+            self.pairs.put(pairs)
+        else:
+            self.pairs.clear()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         (customer,) = key
