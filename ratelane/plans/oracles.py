@@ -326,7 +326,7 @@ WHERE watermark >= make_timestamp(((epoch_ms(event_ts) // 1000) // 60 * 60 + 300
 """
 
 # Limiter rows with late re-firings (size 300 s, slide 60 s, N = 10, lateness 60 s).
-LATE_REFIRE_SQL = _WATERMARKED.replace("FROM facts\n)", "FROM facts\n)") + """,
+_REFIRE = _WATERMARKED + """,
 wpairs AS (
   SELECT w.ref, w.customer_number, w.seq, w.event_ts, w.watermark,
          make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 300) * 1000000) AS window_end
@@ -344,11 +344,56 @@ ranked AS (
          count(*) FILTER (WHERE lateness = 'on_time') OVER (PARTITION BY customer_number, window_start) AS n_on_time,
          count(*) FILTER (WHERE lateness = 'late') OVER (PARTITION BY customer_number, window_start) AS n_late
   FROM classified WHERE lateness <> 'expired'
-)
+),
+refire AS (
+  SELECT ranked.*, firing, CASE WHEN rank <= 10 THEN 'accepted' ELSE 'discarded' END AS route
+  FROM ranked, LATERAL (
+    SELECT unnest(range(CASE WHEN lateness = 'on_time' THEN 0 ELSE rank - n_on_time END, n_late + 1)) AS firing)
+),
+fired AS (
+  SELECT r.customer_number, r.route,
+         CASE WHEN r.firing = 0 THEN r.window_end ELSE t.watermark END AS fired_at
+  FROM refire r LEFT JOIN ranked t
+    ON r.firing > 0 AND t.customer_number = r.customer_number AND t.window_start = r.window_start
+       AND t.rank = t.n_on_time + r.firing
+)"""
+
+LATE_REFIRE_SQL = _REFIRE + """
 SELECT ref, customer_number, seq, event_ts, window_start, window_end, CAST(firing AS INTEGER) AS firing,
-       CAST(rank AS INTEGER) AS rank, CASE WHEN rank <= 10 THEN 'accepted' ELSE 'discarded' END AS route
-FROM ranked, LATERAL (
-  SELECT unnest(range(CASE WHEN lateness = 'on_time' THEN 0 ELSE rank - n_on_time END, n_late + 1)) AS firing)
+       CAST(rank AS INTEGER) AS rank, route
+FROM refire
+"""
+
+_MINUTE = "make_timestamp((epoch_ms(fired_at) // 60000) * 60000000)"
+
+UPDATE_RATES_SQL = _REFIRE + f"""
+SELECT {_MINUTE} AS interval_start,
+       count(*) FILTER (WHERE route = 'accepted') / 60.0 AS accepted_per_s,
+       count(*) FILTER (WHERE route = 'discarded') / 60.0 AS discarded_per_s
+FROM fired GROUP BY 1
+"""
+
+DISCARD_PCT_SQL = _REFIRE + f"""
+SELECT interval_start, pct AS discard_pct,
+       CASE WHEN pct >= 100 THEN 'red' WHEN pct >= 80 THEN 'yellow' ELSE 'green' END AS band
+FROM (SELECT {_MINUTE} AS interval_start,
+             100.0 * count(*) FILTER (WHERE route = 'discarded') / count(*) AS pct
+      FROM fired GROUP BY 1)
+"""
+
+PARTITION_LOAD_SQL = _REFIRE + f"""
+SELECT {_MINUTE} AS interval_start, CAST(((customer_number % 8) + 8) % 8 AS INTEGER) AS bucket,
+       count(*) / 60.0 AS accepted_per_s
+FROM fired WHERE route = 'accepted' GROUP BY 1, 2
+"""
+
+HOT_CUSTOMERS_SQL = _REFIRE + """
+SELECT CAST(row_number() OVER (ORDER BY discarded DESC, customer_number) AS INTEGER) AS rank,
+       customer_number, discarded, accepted
+FROM (SELECT customer_number, count(*) FILTER (WHERE route = 'discarded') AS discarded,
+             count(*) FILTER (WHERE route = 'accepted') AS accepted
+      FROM fired GROUP BY customer_number HAVING count(*) FILTER (WHERE route = 'discarded') > 0)
+ORDER BY discarded DESC, customer_number LIMIT 20
 """
 
 LIMITER_COUNTERS_SQL = "SELECT count(*) FILTER (WHERE route = 'accepted') AS records_emitted, " \
@@ -444,6 +489,10 @@ ORACLE_SQL = {
     "late_dropped": LATE_DROPPED_SQL,
     "late_refire": LATE_REFIRE_SQL,
     "limiter_counters": LIMITER_COUNTERS_SQL,
+    "update_rates": UPDATE_RATES_SQL,
+    "discard_pct": DISCARD_PCT_SQL,
+    "partition_load": PARTITION_LOAD_SQL,
+    "hot_customers": HOT_CUSTOMERS_SQL,
     "mixed_route_facts": MIXED_ROUTE_FACTS_SQL,
     "accepted_facts": ACCEPTED_FACTS_SQL,
     "never_accepted_facts": NEVER_ACCEPTED_FACTS_SQL,
