@@ -396,6 +396,33 @@ FROM (SELECT customer_number, count(*) FILTER (WHERE route = 'discarded') AS dis
 ORDER BY discarded DESC, customer_number LIMIT 20
 """
 
+TRAILING_DISCARDS_SQL = _REFIRE + """
+SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 300) * 1000000) AS window_end,
+       count(*) AS discarded
+FROM fired, LATERAL (
+  SELECT unnest(range(((epoch_ms(fired_at) // 1000 - 299 + 59) // 60) * 60,
+                      (epoch_ms(fired_at) // 1000) // 60 * 60 + 1, 60)) AS s)
+WHERE route = 'discarded' GROUP BY s
+"""
+
+ENRICHMENT_SIZES_SQL = _JOINS + """
+SELECT ref, customer_number, 1 AS address_count, CAST(len(phone_refs) AS INTEGER) AS phone_count FROM address_phones
+"""
+
+HIDDEN_PHONES_SQL = _JOINS + """
+SELECT a.ref, a.address_id, a.seq, CAST(count(p.ref) AS INTEGER) AS hidden_count
+FROM address_phones a JOIN decoded p ON p.entity = 'phone' AND p.address_id = a.address_id AND p.seq < a.seq
+WHERE len(a.phone_refs) = 0 GROUP BY a.ref, a.address_id, a.seq
+"""
+
+STALE_ADDRESS_FACTS_SQL = _JOINS + """
+SELECT f.customer_number, f.ref, f.address_id, l.owner AS current_owner
+FROM (SELECT * FROM facts QUALIFY row_number() OVER (PARTITION BY customer_number ORDER BY seq DESC) = 1) f
+JOIN (SELECT address_id, arg_max(customer_number, seq) AS owner FROM decoded WHERE entity = 'address'
+      GROUP BY address_id) l USING (address_id)
+WHERE l.owner <> f.customer_number
+"""
+
 LIMITER_COUNTERS_SQL = "SELECT count(*) FILTER (WHERE route = 'accepted') AS records_emitted, " \
     "count(*) FILTER (WHERE route = 'discarded') AS records_discarded FROM (" + LATE_REFIRE_SQL + ")"
 
@@ -493,6 +520,10 @@ ORACLE_SQL = {
     "discard_pct": DISCARD_PCT_SQL,
     "partition_load": PARTITION_LOAD_SQL,
     "hot_customers": HOT_CUSTOMERS_SQL,
+    "trailing_discards": TRAILING_DISCARDS_SQL,
+    "enrichment_sizes": ENRICHMENT_SIZES_SQL,
+    "hidden_phones": HIDDEN_PHONES_SQL,
+    "stale_address_facts": STALE_ADDRESS_FACTS_SQL,
     "mixed_route_facts": MIXED_ROUTE_FACTS_SQL,
     "accepted_facts": ACCEPTED_FACTS_SQL,
     "never_accepted_facts": NEVER_ACCEPTED_FACTS_SQL,
