@@ -22,7 +22,7 @@ _LOWER[65:91] += 32
 SPACED_WORDS = _LOWER.copy()
 SPACED_WORDS[[0x20, *range(0x09, 0x0E)]] = 0
 ALNUM_WORDS = _LOWER.copy()
-ALNUM_WORDS[[*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = 0
+ALNUM_WORDS[[*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0
 
 
 def mix(x: np.ndarray) -> np.ndarray:
