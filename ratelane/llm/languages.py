@@ -7,7 +7,7 @@ wrong bits are corrected. ``score`` is the winner's share of exp(-loss);
 ``ambiguous`` marks texts whose score is below ``CLEAR``.
 
 The classifiers learn from at most ``TRAIN_ROWS`` labelled rows, those with the
-smallest hash of their id, and from the first ``TRAIN_BYTES`` of each; every
+smallest hash of their id, and from the first ``TRAIN_CHARS`` characters of each; every
 text is classified whole. Texts without a letter, and null texts, are ``und``
 with score 0. With no labelled row at all every text is ``und``.
 """
@@ -19,45 +19,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ratelane.llm import textblocks as tb
+from ratelane.llm.labelled import held_out, training_rows
 
 TRAIN_ROWS = 4000
-TRAIN_BYTES = 4000
+TRAIN_CHARS = 4000
 BITS = 13
 CODE_LENGTH = 15
 CLEAR = 0.5
 LETTER = regex.compile(r"\p{L}")
 
 
-def held_out(key: str, parts: int, part: int) -> Column:
-    """Whether the checksum of the id as text leaves the given remainder; a null id is never held out."""
-    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == part, F.lit(False))
-
-
-def training_rows(rows: DataFrame, text: str, label: str, most: int, key: str = "doc_id") -> list[tuple[str, object]]:
-    """At most ``most`` labelled rows, the same ones on every run."""
-    chosen = rows.filter(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
-        F.xxhash64(key).alias("_order"), F.substring(text, 1, TRAIN_BYTES).alias("text"), F.col(label).alias("label"))
-    return [(r["text"], r["label"]) for r in chosen.orderBy("_order", "text").limit(most).collect()]
-
-
 def gram_counts(block: tb.Block) -> np.ndarray:
-    """Per row the share of each hashed n-gram of letters; rows sum to 1 for each n."""
-    low = tb.ALNUM_WORDS[block.data].astype(np.uint32)
+    """Per row the (square-rooted) share of each hashed n-gram of letters."""
+    low = tb.ALNUM_WORDS[block.data]
     low[(low >= 48) & (low < 58)] = 0
     out = np.zeros((block.rows, 1 << BITS), np.float32)
-    value, size = low.copy(), len(low)
-    for n in range(1, 5):
-        if n > 1:
-            value = value[: size - n + 1] * np.uint32(0x01000193) ^ low[n - 1:] if size >= n else value[:0]
-        slots = (value * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
-        for row in range(block.rows):
-            own = slots[block.offsets[row]: max(block.offsets[row], block.offsets[row + 1] - n + 1)]
-            if len(own):
-                out[row] += np.bincount(own, minlength=1 << BITS).astype(np.float32) / len(own)
+    tb.add_gram_shares(out, low, block.offsets, 4, BITS)
     return np.sqrt(out)
 
 
@@ -129,6 +110,6 @@ def identify(docs: DataFrame, rows: list[tuple[str, str]], text: str = "text") -
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document; a fifth of the documents is never learned from."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    rows = training_rows(docs.filter(~held_out("doc_id", 5, 0)), "text", "lang", TRAIN_ROWS)
+    rows = training_rows(docs.filter(~held_out("doc_id", 5, 0)), "lang", TRAIN_ROWS, TRAIN_CHARS)
     found = identify(docs.select("doc_id", "text"), rows)
     return found.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "lang_pred", "score", "ambiguous")

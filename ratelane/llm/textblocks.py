@@ -135,3 +135,17 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         out = out * _BASE + hashes[i: i + count]
     return mix(out)
+
+
+def add_gram_shares(out: np.ndarray, data: np.ndarray, offsets: np.ndarray, longest: int, bits: int) -> None:
+    """Add to each row of ``out`` the share of every hashed run of 1 to ``longest`` bytes, in ``2**bits`` slots."""
+    data = data.astype(np.uint32)
+    value = data
+    for n in range(1, longest + 1):
+        if n > 1:
+            value = value[:-1] * np.uint32(0x01000193) ^ data[n - 1:]
+        slots = (value * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
+        for row in range(len(offsets) - 1):
+            own = slots[offsets[row]: max(offsets[row], offsets[row + 1] - n + 1)]
+            if len(own):
+                out[row] += np.bincount(own, minlength=1 << bits).astype(np.float32) / len(own)
