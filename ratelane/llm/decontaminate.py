@@ -74,31 +74,12 @@ class Windows:
         for n in np.unique(self.sizes):
             chosen = np.flatnonzero(self.sizes == n)
             chosen = chosen[np.argsort(keys[chosen], kind="stable")]
-            self.by_size[int(n)] = (Lookup(keys[chosen]), chosen, places)
-
-
-class Lookup:
-    """Finds the members of a sorted set of hashes in long arrays; most others fail on one small table."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = keys
-        bits = max(16, int(np.ceil(np.log2(len(keys) + 1))) + 5)
-        self.shift = np.uint64(64 - bits)
-        self.seen = np.zeros(1 << bits, bool)
-        self.seen[keys >> self.shift] = True
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Indexes of the hashes that are in the set."""
-        maybe = np.flatnonzero(self.seen[hashes >> self.shift])
-        if not len(maybe) or not len(self.keys):
-            return maybe[:0]
-        at = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
-        return maybe[self.keys[at] == hashes[maybe]]
+            self.by_size[int(n)] = (tb.Lookup(keys[chosen]), chosen, places)
 
 
 def _count(windows, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookups = {n: Lookup(keys) for n, keys in windows.value.items()}
+        lookups = {n: tb.Lookup(keys) for n, keys in windows.value.items()}
         totals = {n: np.zeros(len(x.keys), np.int64) for n, x in lookups.items()}
         for _, block in tb.blocks(batches, name):
             hashes = tb.Words(block, tb.ALNUM_WORDS).hashes
