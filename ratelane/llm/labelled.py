@@ -10,13 +10,14 @@ def held_out(key: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def training_rows(docs: DataFrame, label: str, rows: int, chars: int, key: str = "doc_id") -> list[tuple[str, object]]:
-    """(text, label) of at most ``rows`` labelled rows, up to ``chars`` characters of each; the same ones on every run."""
-    chosen = docs.filter(F.col(label).isNotNull() & F.col("text").isNotNull()).select(
-        F.xxhash64(key).alias("order"), F.substring("text", 1, chars).alias("text"), F.col(label).alias("label"))
-    return [(r["text"], r["label"]) for r in chosen.orderBy("order", "text").limit(rows).collect()]
-
-
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id") -> DataFrame:
-    """Documents with their label; only ids and labels meet the texts of labelled rows."""
-    return docs.select(key, "text").join(labels.filter(F.col(label).isNotNull()).select(key, label).distinct(), key)
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, rows: int, chars: int,
+                  key: str = "doc_id") -> list[tuple[str, object]]:
+    """(text, label) of ``rows`` labelled ids at most, up to ``chars`` characters of each; the same ones on every run.
+
+    The ids are chosen before any text is read, so only the chosen texts move.
+    """
+    chosen = (labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, F.col(label).alias("label")).distinct()
+              .orderBy(F.xxhash64(key), "label").limit(rows))
+    texts = docs.filter(F.col("text").isNotNull()).select(key, F.substring("text", 1, chars).alias("text"))
+    found = texts.join(F.broadcast(chosen), key).collect()
+    return [(r["text"], r["label"]) for r in sorted(found, key=lambda r: (r[key], r["label"], r["text"]))]

@@ -110,6 +110,6 @@ def identify(docs: DataFrame, rows: list[tuple[str, str]], text: str = "text") -
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document; a fifth of the documents is never learned from."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    rows = training_rows(docs.filter(~held_out("doc_id", 5, 0)), "lang", TRAIN_ROWS, TRAIN_CHARS)
+    rows = training_rows(docs, docs.filter(~held_out("doc_id", 5, 0)), "lang", TRAIN_ROWS, TRAIN_CHARS)
     found = identify(docs.select("doc_id", "text"), rows)
     return found.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "lang_pred", "score", "ambiguous")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ratelane.llm import textblocks as tb
-from ratelane.llm.labelled import held_out, labelled_documents, training_rows
+from ratelane.llm.labelled import held_out, training_rows
 
 TRAIN_ROWS = 4000
 TRAIN_CHARS = 4000
@@ -99,7 +99,7 @@ def score_quality(docs: DataFrame, rows: list[tuple[str, int]], text: str = "tex
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document; a quarter of the documents is never learned from."""
     docs, labels = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
-    known = labelled_documents(docs, labels.filter(~held_out("doc_id", 4, 2)), "quality")
-    found = score_quality(docs.select("doc_id", "text"), training_rows(known, "quality", TRAIN_ROWS, TRAIN_CHARS))
+    rows = training_rows(docs, labels.filter(~held_out("doc_id", 4, 2)), "quality", TRAIN_ROWS, TRAIN_CHARS)
+    found = score_quality(docs.select("doc_id", "text"), rows)
     return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
                         (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, ArrayType, IntegerType
 
 from ratelane.llm import textblocks as tb
-from ratelane.llm.labelled import held_out, labelled_documents, training_rows
+from ratelane.llm.labelled import held_out, training_rows
 
 TRAIN_ROWS = 8000
 TRAIN_CHARS = 8000
@@ -181,7 +181,7 @@ def tag_toxicity(docs: DataFrame, rows: list[tuple[str, int]], text: str = "text
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document; a third of the documents is never learned from."""
     docs, labels = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
-    known = labelled_documents(docs, labels.filter(~held_out("doc_id", 3, 1)), "toxic")
-    found = tag_toxicity(docs.select("doc_id", "text"), training_rows(known, "toxic", TRAIN_ROWS, TRAIN_CHARS))
+    rows = training_rows(docs, labels.filter(~held_out("doc_id", 3, 1)), "toxic", TRAIN_ROWS, TRAIN_CHARS)
+    found = tag_toxicity(docs.select("doc_id", "text"), rows)
     return found.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score",
                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "toxic_spans")
