@@ -25,6 +25,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from ratelane.llm import textblocks as tb
 from ratelane.llm.tables import saved
@@ -77,11 +78,11 @@ class Windows:
             self.by_size[int(n)] = (tb.Lookup(keys[chosen]), chosen, places)
 
 
-def _count(windows, name: str):
+def _count(windows):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookups = {n: tb.Lookup(keys) for n, keys in windows.value.items()}
         totals = {n: np.zeros(len(x.keys), np.int64) for n, x in lookups.items()}
-        for _, block in tb.blocks(batches, name):
+        for _, block in tb.blocks(batches, "_text"):
             hashes = tb.Words(block, tb.ALNUM_WORDS).hashes
             for n, lookup in lookups.items():
                 found = tb.grams(hashes, n)
@@ -116,10 +117,10 @@ def _matches(w: Windows, words: tb.Words, row_of: np.ndarray) -> tuple[np.ndarra
     return np.concatenate(starts), np.concatenate(found)
 
 
-def _search(windows, last: bool):
+def _search(windows, passed: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = windows.value
-        for batch, block in tb.blocks(batches):
+        for batch, block in tb.blocks(batches, "_text"):
             words = tb.Words(block, tb.ALNUM_WORDS)
             row_of = words.rows()
             start, which = _matches(w, words, row_of)
@@ -134,39 +135,44 @@ def _search(windows, last: bool):
                 hits[r] = np.union1d(hits[r], covered[ends[0]: ends[1]] - words.first[r]).astype(np.int32)
                 items[r] = sorted({*items[r], *(w.ids[i] for i in w.owners[which[rows == r]])} - {None})
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_key"), pa.nulls(len(batch), pa.string()) if last else batch.column("text"),
-                pa.array(np.diff(words.first).astype(np.int64)), pa.array(hits, pa.list_(pa.int32())),
-                pa.array(items, pa.list_(pa.string()))], names=["doc_key", "text", "n_words", "hits", "items"])
+                *(batch.column(c) for c in passed), pa.array(np.diff(words.first).astype(np.int64)), pa.array(hits, pa.list_(pa.int32())),
+                pa.array(items, pa.list_(pa.string()))], names=[*passed, "n_words", "hits", "items"])
     return run
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text",
                   block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """For each document its ``key``, ``n_words``, ``hits`` (places of hit words, from 0) and ``items``."""
+    """The columns ``keep`` of each document with ``n_words``, ``hits`` (places of hit words, from 0) and ``items``."""
     spark = docs.sparkSession
-    state = docs.select(F.col(key).alias("doc_key"), F.col(text).alias("text"),
-                        F.expr("cast(array() as array<int>) as hits"), F.expr("cast(array() as array<string>) as items"))
-    texts = state.select("text")
-    kind = state.schema["doc_key"].dataType.simpleString()
+    state = docs.select(*keep, F.col(text).alias("_text"), F.expr("cast(array() as array<int>) as hits"),
+                        F.expr("cast(array() as array<string>) as items"))
+    kept = [f for f in state.schema.fields if f.name not in ("_text", "hits", "items")]
+    added = StructType.fromDDL("n_words long, hits array<int>, items array<string>").fields
+    texts = docs.select(F.col(text).alias("_text"))
     items = benchmark.select("item_id", "text").toLocalIterator()
     block = list(islice(items, block_items))
     while True:
         following = list(islice(items, block_items))
         windows = Windows([r[0] for r in block], [r[1] for r in block])
         shingles = spark.sparkContext.broadcast(windows.shingles())
-        counts = texts.mapInArrow(_count(shingles, "text"), "shingle long, n long").groupBy("shingle").agg(F.sum("n"))
+        counts = texts.mapInArrow(_count(shingles), "shingle long, n long").groupBy("shingle").agg(F.sum("n"))
         # One row for each shingle of this block at most.
         windows.choose({k % (1 << 64): n for k, n in counts.collect()} if len(windows.lengths) else {})
-        state = state.mapInArrow(_search(spark.sparkContext.broadcast(windows), not following),
-                                 f"doc_key {kind}, text string, n_words long, hits array<int>, items array<string>")
+        passed = kept + [state.schema["_text"]] * bool(following)
+        state = state.mapInArrow(_search(spark.sparkContext.broadcast(windows), [f.name for f in passed]), StructType(passed + added))
         if not following:
-            return state.select(F.col("doc_key").alias(key), "n_words", "hits", "items")
+            return state
         state, block = saved(state, "contamination").drop("n_words"), following
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without those that hold a window of a benchmark item."""
+    return contamination(docs, benchmark, docs.columns).filter(F.size("hits") == 0).select(*docs.columns)
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document stand in windows of benchmark items, and in how many items' windows."""
-    found = contamination(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = contamination(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ["doc_id"])
     return found.select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))

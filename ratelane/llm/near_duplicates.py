@@ -152,8 +152,8 @@ def candidate_neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 def block_pairs(groups: DataFrame) -> DataFrame:
     """Which pairs of blocks each node takes part in: ``node``, ``root``, ``low``, ``high``."""
-    order = Window.partitionBy("root").orderBy("n_shingles", "node")
-    placed = saved(groups.withColumn("block", F.expr(f"(row_number() over (partition by root order by n_shingles, node) - 1) div {BLOCK}")), "blocks")
+    number = F.row_number().over(Window.partitionBy("root").orderBy("n_shingles", "node")) - 1
+    placed = saved(groups.withColumn("block", F.floor(number / BLOCK)), "blocks")
     spans = placed.groupBy("root", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     a, b = spans.alias("a"), spans.alias("b")
     pairs = a.join(b, (F.col("a.root") == F.col("b.root")) & (F.col("a.block") <= F.col("b.block")) & (
@@ -164,7 +164,10 @@ def block_pairs(groups: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` (hash of the text), ``n_shingles`` and ``component_id`` of each row of documents."""
+    """``doc_id``, ``text_key`` (hash of the text), ``n_shingles``, ``component_id`` and ``kept`` of each row of documents.
+
+    One id and text of each group is ``kept``, that with the smallest id; so are all documents without words.
+    """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = saved(texts.mapInArrow(
@@ -180,12 +183,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "root", "low", "high").applyInArrow(block_links, "a long, b long")
     found = components(links)
     member = rows.select("doc_id", "text_key", "n_shingles", "node").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    first = member.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    own = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
+    first = member.filter("root is not null").groupBy("root").agg(F.min(own).alias("first"))
     return member.join(first, "root", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        (F.col("first").isNull() | F.col("first").eqNullSafe(own)).alias("kept"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicates of every document; the document with the smallest id is kept."""
-    found = near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text_key")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group; a row that repeats id and text goes, too."""
+    kept = near_duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_kept")).distinct()
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    found = keyed.join(kept, (F.col("_key") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return found.dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
