@@ -55,16 +55,21 @@ class RunIndex:
         text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + len(strings)
         # Every string ends with a mark of its own, so no match passes an end.
         text[self.starts + sizes] = np.arange(len(strings))
-        self.ranks = [np.unique(text, return_inverse=True)[1]]
-        self.size, reach = len(text), 1
+        # Equal numbers say that the next 1, 2, 4, ... bytes are equal. While they fit into 63 bits they
+        # are written side by side; from then on sorting replaces them by their ranks.
+        self.ranks, self.size, reach = [text], len(text), 1
+        bits = int(text.max()).bit_length()
+        while 2 * reach * bits <= 63:
+            wide = self.ranks[-1] << (reach * bits)
+            wide[:-reach] |= self.ranks[-1][reach:]
+            self.ranks.append(wide)
+            reach *= 2
+        self.ranks[-1] = self._ranked(self.ranks[-1], np.argsort(self.ranks[-1]))
         while self.ranks[-1].max() < self.size - 1:
             last = self.ranks[-1]
             pair = last * np.int64(self.size + 1)
             pair[:-reach] += last[reach:] + 1
-            order = np.argsort(pair)
-            rank = np.empty(self.size, np.int64)
-            rank[order] = np.concatenate([[0], np.cumsum(pair[order[1:]] != pair[order[:-1]])])
-            self.ranks.append(rank)
+            self.ranks.append(self._ranked(pair, np.argsort(pair)))
             reach *= 2
         self.order = np.empty(self.size, np.int64)
         self.order[self.ranks[-1]] = np.arange(self.size)
@@ -72,6 +77,12 @@ class RunIndex:
         self.heads = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         self.samples = self.order[self.heads], self.order[self.heads - 1]
 
+    @staticmethod
+    def _ranked(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+        ranks, ordered = np.empty(len(values), np.int64), values[order]
+        ranks[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+        return ranks
+
     def matching_statistics(self) -> np.ndarray:
         """For each text position the length of its match with the suffix before it in order."""
         a, b = (x.copy() for x in self.samples)
