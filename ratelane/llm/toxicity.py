@@ -5,8 +5,9 @@ first 4, 5 and 6 bytes, so that inflected forms are recognised. Training tokens
 are labelled from the documents' labels: a word in a toxic document is toxic if
 one of its features stands almost only in toxic documents (``SHARE``, in at
 least ``SUPPORT`` of them). Forward and backward messages give each word's
-marginal probability. A document's score is a logistic function of the expected
-number of toxic words and the largest marginal, fitted on the same rows.
+marginal probability. A document's score is a logistic function of the largest
+marginal and of the sum of those from 0.5 on, fitted on the same rows; smaller
+ones don't add up, so that a text isn't toxic for being long.
 
 At most ``TRAIN_ROWS`` labelled rows and ``TRAIN_CHARS`` characters of each are
 learned from; every text is tagged whole, in stretches of ``STRETCH`` words.
@@ -132,11 +133,11 @@ class Tagger:
 
     @staticmethod
     def summary(p: np.ndarray, words: tb.Words) -> np.ndarray:
-        """Per document: 1, the expected number of toxic words (3 say all) and the largest marginal."""
+        """Per document: 1, the sum of marginals from 0.5 on (3 say all) and the largest marginal."""
         rows = len(words.first) - 1
         most = np.zeros(rows)
         np.maximum.at(most, words.rows(), p)
-        return np.stack([np.ones(rows), np.minimum(np.bincount(words.rows(), p, rows), 3), most], 1)
+        return np.stack([np.ones(rows), np.minimum(np.bincount(words.rows(), p * (p >= 0.5), rows), 3), most], 1)
 
     @staticmethod
     def _calibrate(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
