@@ -35,7 +35,7 @@ from ratelane.llm.tables import saved
 
 LENGTH = 100
 PIECE = 24
-INDEX_BYTES = 1 << 21
+INDEX_BYTES = 1 << 18
 LEAST = -(1 << 63)
 SEGMENT = "doc long, part int, start int, runs int"
 
