@@ -39,7 +39,9 @@ from ratelane.functions.schemas import (
 ALL_FIELDS = tuple(dict.fromkeys(f for e in ENTITIES for f in FIELDS[e]))
 
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[+-]?[0-9]+\z"
+# A member of the row image up to the number it holds; texts and other members are stepped over whole.
+_IMAGE_NUMBER = r'"after"\s*:\s*\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*?"%s"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def _kind(v: Column) -> Column:
@@ -80,7 +82,11 @@ def _field_value(raw: Column, kind: Column, field: str) -> tuple[Column, Column]
         )
         return value, absent | F.col(field).isNotNull()
     ok = ~_is_container(kind)
-    return F.when(ok, raw.try_cast("string")), absent | ok
+    # Variants normalize fractions and exponents; the text field keeps the number as it was sent.
+    sent = F.nullif(F.regexp_extract("value", _IMAGE_NUMBER % field, 1), F.lit(""))
+    fraction = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    text = F.when(fraction, F.coalesce(sent, raw.try_cast("string"))).otherwise(raw.try_cast("string"))
+    return F.when(ok, text), absent | ok
 
 
 def inspect_changes(changes: DataFrame) -> DataFrame:
@@ -95,9 +101,12 @@ def inspect_changes(changes: DataFrame) -> DataFrame:
     kind test is computed once per row and generated code stays small.
     """
     value = F.col("value")
-    # A JSON object ends with '}'; this also rejects trailing content the
-    # lenient parser would skip.
-    parsed = changes.withColumn("_body", F.when(value.rlike(r"\}\s*$"), F.try_parse_json(value)))
+    # The parser skips what follows a complete value. Inside an array that ends with
+    # a hash of the body, trailing content changes the second element or breaks the syntax.
+    mark = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = changes.withColumn("_pair", pair).withColumn("_body", F.when(
+        F.try_variant_get("_pair", "$[1]", "long") == mark, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair")
     body = F.col("_body")
     env_raw = {n: F.try_variant_get(body, f"$.{n}", "variant") for n in ENVELOPE_TEXT_FIELDS}
     stage1 = parsed.select(

@@ -155,7 +155,7 @@ def running_max_before(df: DataFrame, order: str, value: str, name: str,
     prev = Window.orderBy(sub).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(sub, F.max("_chunk_max").over(prev).alias("_carry_max"))
     return (
-        staged.join(F.broadcast(carry), sub, "left")
+        staged.join(carry, sub, "left")
         .withColumn(name, F.greatest(F.col("_local_max"), F.col("_carry_max")))
         .drop(sub, "_local_max", "_carry_max")
     )

@@ -34,7 +34,7 @@ def _log_once(spark: SparkSession, base: str) -> ChangeLog:
 
 def read_changes(spark: SparkSession, base: str) -> DataFrame:
     """Distinct messages of the three topics in arrival order, bodies as text."""
-    return ChangeLog(spark, base, materialized=False).messages()
+    return _log_once(spark, base).messages()
 
 
 def validate_changes(spark: SparkSession, base: str) -> DataFrame:

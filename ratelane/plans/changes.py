@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +29,21 @@ class ChangeLog:
         self.spark = spark
         self.base = base
         self.slice_seconds = slice_seconds
-        # Bodies are parsed and checked where they are read; only the typed
-        # fields cross the shuffle that puts messages in arrival order.
-        raw = messages_text(read_archives(spark, base))
-        inspected = inspect_changes(raw).drop("value")
-        keys = read_archives(spark, base, spread=False)
-        log = order_changes(inspected, slice_seconds, keys=keys)
         self.materialized = materialized
-        self.log = materialize(log) if materialized else log
         # Derived tables a job may materialize once and share between its steps.
         self.facts: DataFrame | None = None
 
+    @cached_property
+    def log(self) -> DataFrame:
+        """Built on first use, so that reports on arrivals alone never plan the decoding of bodies.
+
+        Bodies are parsed and checked where they are read; only the typed
+        fields cross the shuffle that puts messages in arrival order.
+        """
+        raw = read_archives(self.spark, self.base)
+        log = order_changes(inspect_changes(messages_text(raw)).drop("value"), self.slice_seconds, keys=raw)
+        return materialize(log) if self.materialized else log
+
     def messages(self) -> DataFrame:
         """All distinct messages, valid or not, with their text bodies."""
         return read_changes(self.spark, self.base, self.slice_seconds).select(

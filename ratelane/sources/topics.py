@@ -36,22 +36,15 @@ def read_archive(spark: SparkSession, path: str, entity: str) -> DataFrame:
     )
 
 
-def read_archives(spark: SparkSession, base: str, spread: bool = True) -> DataFrame:
+def read_archives(spark: SparkSession, base: str) -> DataFrame:
     """The three topic archives under ``base``, unioned, copies included.
 
-    Bodies are parsed where they are read. When the files give fewer input
-    splits than the cluster has cores (small archives of one row group each),
-    the rows are first spread over all cores so that parsing does not run on
-    a handful of tasks; large archives are read split by split, unshuffled.
+    Bodies are parsed split by split where they are read, at any size.
     """
-    frames = [read_archive(spark, archive_path(base, e), e) for e in ENTITIES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and out.rdd.getNumPartitions() < cores:
-        out = out.repartition(cores)
-    return out
+    customer, *others = (read_archive(spark, archive_path(base, e), e) for e in ENTITIES)
+    for frame in others:
+        customer = customer.unionByName(frame)
+    return customer
 
 
 def messages_text(raw: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ class CustomerFactProcessor(StatefulProcessor):
 LIMITER_SCHEMA = ("ref string, customer_number bigint, seq bigint, event_ts timestamp, window_start timestamp, "
                   "window_end timestamp, firing int, rank int, route string, fired_at timestamp")
 _PAIR_STATE = ("window_start_ms long, window_end_ms long, ref string, seq long, event_ts_ms long, "
-               "event_ts timestamp")
+               "event_ts_us long")
 
 
 class WindowLimiterProcessor(StatefulProcessor):
@@ -170,7 +170,7 @@ class WindowLimiterProcessor(StatefulProcessor):
 
         fired_at = dt.datetime.fromtimestamp(fired_at_ms / 1000, dt.timezone.utc)
         for rank, p in enumerate(sorted(members, key=self._key), 1):
-            yield Row(ref=p[2], customer_number=customer, seq=p[3], event_ts=p[5],
+            yield Row(ref=p[2], customer_number=customer, seq=p[3], event_ts=_instant(p[5]),
                       window_start=_ts(p[0]), window_end=_ts(p[1]), firing=firing, rank=rank,
                       route="accepted" if rank <= self.limit else "discarded", fired_at=fired_at)
 
@@ -207,7 +207,7 @@ class WindowLimiterProcessor(StatefulProcessor):
                 if watermark_ms >= end + self.lateness_ms:
                     continue
                 placed = True
-                p = (start, end, r["ref"], r["seq"], ts_ms, r["event_ts"])
+                p = (start, end, r["ref"], r["seq"], ts_ms, round(r["event_ts"].timestamp() * 1_000_000))
                 pairs.append(p)
                 if end <= watermark_ms:
                     firing = (self.fired.getValue((start,))[0] if self.fired.containsKey((start,)) else -1) + 1
@@ -241,9 +241,14 @@ class WindowLimiterProcessor(StatefulProcessor):
 
 
 def _ts(ms: int):
+    return _instant(ms * 1000)
+
+
+def _instant(us: int):
+    """State holds times as epoch microseconds: timestamps kept there shift by the machine's time zone."""
     import datetime as dt
 
-    return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
 
 
 ALL_ADDRESS_FACT_SCHEMA = ("ref string, customer_number bigint, seq bigint, event_ts timestamp, customer_ref string, "

@@ -104,3 +104,23 @@ def test_envelope_json_keeps_nulls_and_missing_tokens(spark):
     assert first["after"] == {"ADDRESS_ID": 7, "CONTACT_NAME": None, "TELEPHONE_NUMBER": None, "TELEPHONE_TYPE": None}
     assert second["tokens"] == {"ggsLastUpdDate": None, "sourceSys": "S"}
     assert second["after"]["CONTACT_NAME"] == "  A "
+
+
+def test_bodies_with_trailing_content_or_loose_numbers_are_rejected(spark):
+    # Bodies made up for this test.
+    good = '{"event_id": "e", "after": {"CUSTOMER_NUMBER": 1}}'
+    bodies = [good, good + "  \n", good + "{}", good + " }", good + ' x {"a":1}', good + "," + good, good + ",1]",
+              good.replace("1}}", '"12\\n"}}'), good.replace("1}}", '"12"}}')]
+    rows = spark.createDataFrame([(i, "customer", b) for i, b in enumerate(bodies)], "n int, entity string, value string")
+    got = {r["n"]: r["reason"] for r in inspect_changes(rows).select("n", "reason").collect()}
+    assert [got[i] for i in range(9)] == [None, None, *["malformed"] * 5, "bad_type", None]
+
+
+def test_numbers_in_text_fields_keep_the_text_that_was_sent(spark):
+    # Values made up for this test; the earlier image must not be mistaken for the new one.
+    body = ('{"before": {"CUSTOMER_NAME": 9.90}, "after": {"DELIVERY_INSTR": "a } \\" \\"CUSTOMER_NAME\\": 7.70", '
+            '"CUSTOMER_NUMBER": 1, "CUSTOMER_NAME": %s}}')
+    sent = ["1.50", "1e3", "100.0", "-2.5E-3", "12", "true", '"x"']
+    rows = spark.createDataFrame([(i, "customer", body % x) for i, x in enumerate(sent)], "n int, entity string, value string")
+    got = {r["n"]: r["CUSTOMER_NAME"] for r in inspect_changes(rows).select("n", "CUSTOMER_NAME").collect()}
+    assert [got[i] for i in range(7)] == [*sent[:6], "x"]
