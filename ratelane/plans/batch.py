@@ -7,6 +7,9 @@ parquet tables) and returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,9 +170,19 @@ def late_refire(spark: SparkSession, base: str, params: LimiterParams = LimiterP
     return lim.late_refire(facts, params).select(*_PAIR, "firing", "rank", "route")
 
 
-def late_dropped(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+def late_dropped(spark: SparkSession, base: str, params: LimiterParams = LimiterParams(),
+                 late_output: str | None = None) -> DataFrame:
+    """Facts whose windows have all expired; with ``late_output`` they are also written there."""
     params.check()
-    return lim.late_dropped(facts_with_watermark(_log(spark, base), params), params)
+    dropped = lim.late_dropped(facts_with_watermark(_log(spark, base), params), params)
+    return dropped if late_output is None else _written(dropped, late_output)
+
+
+def _written(rows: DataFrame, path: str, *by: str) -> DataFrame:
+    """Append ``rows`` to ``path`` and return what this run wrote, in a folder of its own."""
+    out = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
+    rows.write.partitionBy(*by).parquet(out)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
 def limiter_firings(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
@@ -195,11 +208,13 @@ def enforce_valid(log: ChangeLog, quarantine: str | None = None) -> None:
 
 
 def enrich_and_limit(spark: SparkSession, base: str, params: LimiterParams = LimiterParams(),
-                     quarantine: str | None = None) -> DataFrame:
+                     quarantine: str | None = None, out: str | None = None) -> DataFrame:
     """The whole job over stored history: limiter rows with re-firings, each with its fact document.
 
     Parameters are checked before anything is read. Rejected messages fail
-    the run unless a ``quarantine`` table is given.
+    the run unless a ``quarantine`` table is given. With ``out``, accepted and
+    discarded facts are written to ``out/facts`` by route and their numbers to
+    ``out/counters``.
     """
     params.check()
     log = _log(spark, base)
@@ -208,7 +223,12 @@ def enrich_and_limit(spark: SparkSession, base: str, params: LimiterParams = Lim
     rows = lim.late_refire(facts, params).select(*_PAIR, "firing", "rank", "route")
     docs = fact_documents(facts_of(log), log.envelopes("customer"), log.envelopes("address"),
                           log.envelopes("phone"))
-    return rows.join(docs.withColumnRenamed("json", "payload"), "ref")
+    result = rows.join(docs.withColumnRenamed("json", "payload"), "ref")
+    if out is None:
+        return result
+    result = _written(result, f"{out}/facts", "route")
+    _written(result.groupBy("route").agg(F.count("*").alias("facts")), f"{out}/counters")
+    return result
 
 
 def write_routes(spark: SparkSession, base: str, out: str, params: LimiterParams = LimiterParams(),
@@ -232,8 +252,9 @@ def write_routes(spark: SparkSession, base: str, out: str, params: LimiterParams
 
 def enrich_and_limit_quarantined(spark: SparkSession, base: str,
                                  params: LimiterParams = LimiterParams()) -> DataFrame:
-    """``enrich_and_limit`` with rejected messages set aside in a new quarantine table."""
-    return enrich_and_limit(spark, base, params, quarantine=scratch_folder(spark, "quarantine"))
+    """``enrich_and_limit`` into new job-owned folders, rejected messages quarantined."""
+    out = scratch_folder(spark, "limited")
+    return enrich_and_limit(spark, base, params, quarantine=f"{out}/quarantine", out=out)
 
 
 def write_routes_to_scratch(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
@@ -243,12 +264,26 @@ def write_routes_to_scratch(spark: SparkSession, base: str, params: LimiterParam
 
 
 def publish_changes(spark: SparkSession, base: str, topic: str = "cdc-customer-01",
-                    out: str | None = None) -> DataFrame:
-    """The typed customer backlog as customer-topic messages (key: event id, value: row JSON)."""
+                    out: str | None = None, strict: bool = False) -> DataFrame:
+    """The typed customer backlog as customer-topic messages (key: event id, value: row JSON).
+
+    With ``out`` every row is written there. Rows without an event id or customer
+    number are reported first; with ``strict`` they stop the run before it writes.
+    """
     msgs = audit.backlog_messages(log_backlog(spark, base), topic)
-    if out is not None:
-        msgs.write.mode("append").parquet(out)
-    return msgs
+    if out is None:
+        return msgs
+    found = {r["reason"]: r["rows"] for r in validate_backlog(spark, base).collect()}  # one row per problem
+    if bad := {k: found[k] for k in ("null_event_id", "null_key") if found.get(k)}:
+        if strict:
+            raise ValueError(f"backlog rows without identity: {bad}")
+        warnings.warn(f"publishing backlog rows without identity: {bad}", stacklevel=2)
+    return _written(msgs, out)
+
+
+def publish_changes_to_scratch(spark: SparkSession, base: str) -> DataFrame:
+    """``publish_changes`` into a new job-owned folder."""
+    return publish_changes(spark, base, out=scratch_folder(spark, "published"))
 
 
 def log_backlog(spark: SparkSession, base: str) -> DataFrame:
