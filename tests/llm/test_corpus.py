@@ -159,9 +159,8 @@ def test_classifiers_learn_and_score_odd_texts(spark):
     junk = [" | ".join(words(i, 30).split()) for i in range(60)]
     got = by_id(quality.score_quality(table(spark, [clean[50], junk[50], *ODD]), [(t, 1) for t in clean[:50]] + [(t, 0) for t in junk[:50]]))
     assert got[0]["score"] > 0.7 > 0.3 > got[1]["score"] and all(0 <= r["score"] <= 1 for r in got.values())
-    french = ["le chat et la souris sont dans la maison " * 3, "nous avons une question pour les amis " * 2]
-    english = ["the cat and the mouse are in the house " * 3, "we have a question for the friends " * 2]
-    rows = [(t, "fr") for t in french] + [(t, "en") for t in english]
+    speech = {"fr": "le la maison des amis question pour nous avons souris dans une est", "en": "the house of friends question for we have mouse in are and"}
+    rows = [(" ".join(np.random.default_rng(i).choice(w.split(), 30)), name) for name, w in speech.items() for i in range(20)]
     got = by_id(languages.identify(table(spark, ["la maison des amis", "the house of the friends", None, "123 !"]), rows))
     assert [got[i]["lang_pred"] for i in range(4)] == ["fr", "en", "und", "und"]
 
