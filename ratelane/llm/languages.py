@@ -45,14 +45,15 @@ def gram_counts(block: tb.Block) -> np.ndarray:
 def codewords(languages: int) -> np.ndarray:
     """Rows of +1 and -1, far apart and with no constant column, the same on every run."""
     random = np.random.default_rng(7)
-    best, distance = None, -1
-    for _ in range(300):
+    best, distance = np.ones((languages, CODE_LENGTH)), -1
+    for _ in range(300 if languages > 1 else 0):
         code = random.choice([-1.0, 1.0], (languages, CODE_LENGTH))
-        gaps = [(code[i] != code[j]).sum() for i in range(languages) for j in range(i)]
-        least = min(gaps, default=0) if languages > 1 else 0
-        if least > distance and (languages < 2 or (np.abs(code.sum(0)) < languages).all()):
+        same = np.flatnonzero(np.abs(code.sum(0)) == languages)
+        code[random.integers(0, languages, len(same)), same] *= -1
+        least = min((code[i] != code[j]).sum() for i in range(languages) for j in range(i))
+        if least > distance:
             best, distance = code, least
-    return best if best is not None else np.ones((languages, CODE_LENGTH))
+    return best
 
 
 class Codebook:

@@ -27,8 +27,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType, ArrayType, In
 from ratelane.llm import textblocks as tb
 from ratelane.llm.labelled import held_out, training_rows
 
-TRAIN_ROWS = 8000
-TRAIN_CHARS = 8000
+TRAIN_ROWS = 4000
+TRAIN_CHARS = 6000
 STRETCH = 64
 SLOTS = 20
 SHARE = 0.9
