@@ -21,13 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelane.operators.ordering import DEFAULT_CHUNK, running_last
+from ratelane.operators.ordering import DEFAULT_CHUNK, chunk_of, group_rank, running_last
 
 ADDRESS_ITEM = "struct<address_id:bigint,address_ref:string,phone_refs:array<string>>"
-
-
-def _run(*keys: str) -> Window:
-    return Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+ADDRESS_STATE = "struct<address_id:bigint,address_ref:string,phone_count:int>"
 
 
 def merge_changes(customers: DataFrame, addresses: DataFrame, phones: DataFrame) -> DataFrame:
@@ -42,48 +39,49 @@ def merge_changes(customers: DataFrame, addresses: DataFrame, phones: DataFrame)
     )
 
 
-def phone_lists(phones: DataFrame) -> DataFrame:
-    """For every phone change: refs of all phones of its address so far, in arrival order."""
-    w = _run("address_id")
-    return phones.select(
-        "ref", "address_id", "seq", "event_ts",
-        F.collect_list("ref").over(w).alias("phone_refs"),
-    ).withColumn("phone_count", F.size("phone_refs"))
+def numbered_phones(phones: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Every phone change with ``phone_count``, the number of phones of its address so far.
+
+    A list of phones is always the first so many of its address, so joins carry
+    this number and ``with_phone_refs`` adds the list where a job returns it.
+    """
+    return group_rank(phones, ["address_id"], ["seq"], chunk_of("seq", chunk), name="phone_count")
 
 
-def _address_phone_union(addresses: DataFrame, phones: DataFrame) -> DataFrame:
-    return (
-        addresses.select("ref", "address_id", "seq", "event_ts",
-                         F.col("customer_number").alias("_owner"), F.col("ref").alias("_addr_ref"),
-                         F.lit(None).cast("string").alias("_phone_ref"))
-        .unionByName(phones.select("ref", "address_id", "seq", "event_ts",
-                                   F.lit(None).cast("bigint").alias("_owner"),
-                                   F.lit(None).cast("string").alias("_addr_ref"),
-                                   F.col("ref").alias("_phone_ref")))
-    )
+def with_phone_refs(rows: DataFrame, phones: DataFrame) -> DataFrame:
+    """Add ``phone_refs``: the first ``phone_count`` phones of the row's ``address_id``."""
+    in_order = F.array_sort(F.collect_list(F.struct("seq", "ref")))
+    listed = phones.groupBy("address_id").agg(F.transform(in_order, lambda p: p["ref"]).alias("_phones"))
+    return rows.join(listed, "address_id", "left").select(
+        *[rows[c] for c in rows.columns],
+        F.coalesce(F.slice("_phones", F.lit(1), F.col("phone_count")), F.array().cast("array<string>")).alias("phone_refs"))
 
 
-def address_phones(addresses: DataFrame, phones: DataFrame) -> DataFrame:
-    """Address versions joined with the phone list the joiner holds.
+def phone_lists(phones: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """For every phone change: refs of all phones of its address so far, in arrival order."""
+    return with_phone_refs(numbered_phones(phones, chunk), phones).select(
+        "ref", "address_id", "seq", "event_ts", "phone_refs", "phone_count")
+
+
+def address_phones(addresses: DataFrame, phones: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Address versions joined with the number of phones the joiner holds.
 
     One row per address change and per phone change after the first version
-    of its address. ``phone_refs`` is every phone so far when the latest phone
-    arrived after the first address version, otherwise empty.
+    of its address. ``phone_count`` counts every phone so far when the latest
+    phone arrived after the first address version, otherwise it is 0.
     """
-    w = _run("address_id")
-    joined = _address_phone_union(addresses, phones).select(
-        "ref", "address_id", "seq", "event_ts",
-        F.last("_addr_ref", ignorenulls=True).over(w).alias("address_ref"),
-        F.last("_owner", ignorenulls=True).over(w).alias("customer_number"),
-        F.min(F.when(F.col("_addr_ref").isNotNull(), F.col("seq"))).over(w).alias("_first_addr"),
-        F.max(F.when(F.col("_phone_ref").isNotNull(), F.col("seq"))).over(w).alias("_last_phone"),
-        F.collect_list("_phone_ref").over(w).alias("_phones"),
-    )
-    return joined.filter(F.col("_first_addr").isNotNull()).select(
-        "ref", "address_id", "customer_number", "seq", "event_ts", "address_ref",
-        F.when(F.col("_last_phone") > F.col("_first_addr"), F.col("_phones"))
-        .otherwise(F.array().cast("array<string>")).alias("phone_refs"),
+    first = addresses.groupBy("address_id").agg(F.min("seq").alias("_first_addr"))
+    shown = numbered_phones(phones, chunk).join(first, "address_id").filter(F.col("seq") > F.col("_first_addr"))
+    sides = (
+        addresses.select("ref", "address_id", "seq", "event_ts", F.struct("ref", "customer_number").alias("_addr"),
+                         F.lit(None).cast("int").alias("_shown"))
+        .unionByName(shown.select("ref", "address_id", "seq", "event_ts",
+                                  F.lit(None).cast("struct<ref:string,customer_number:bigint>").alias("_addr"),
+                                  F.col("phone_count").alias("_shown")))
     )
+    return running_last(sides, ["address_id"], "seq", ["_addr", "_shown"], chunk=chunk).select(
+        "ref", "address_id", F.col("_addr_last.customer_number").alias("customer_number"), "seq", "event_ts",
+        F.col("_addr_last.ref").alias("address_ref"), F.coalesce("_shown_last", F.lit(0)).alias("phone_count"))
 
 
 def orphan_phones(addresses: DataFrame, phones: DataFrame) -> DataFrame:
@@ -98,17 +96,15 @@ def orphan_phones(addresses: DataFrame, phones: DataFrame) -> DataFrame:
 
 
 def address_lists(joined: DataFrame) -> DataFrame:
-    """Each address-phone row as a one-element address list for its owner."""
-    item = F.struct("address_id", "address_ref", F.coalesce("phone_refs", F.array().cast("array<string>"))
-                    .alias("phone_refs"))
+    """Each address-phone row, with its ``phone_refs``, as a one-element address list for its owner."""
     return joined.select(
-        "ref", "customer_number", "seq", "event_ts", F.array(item).alias("addresses"),
-    ).withColumn("address_count", F.size("addresses")).withColumn(
-        "phone_count", F.aggregate("addresses", F.lit(0), lambda acc, a: acc + F.size(a["phone_refs"])))
+        "ref", "customer_number", "seq", "event_ts",
+        F.array(F.struct("address_id", "address_ref", "phone_refs")).alias("addresses"),
+        F.lit(1).alias("address_count"), "phone_count")
 
 
-def customer_facts(customers: DataFrame, lists: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Inner latest-value join of customer versions with address lists.
+def customer_facts(customers: DataFrame, joined: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Inner latest-value join of customer versions with the rows of ``address_phones``.
 
     A fact is emitted on every change once both sides are known for the
     customer; each change replaces its own side. Hot customers are scanned in
@@ -117,10 +113,10 @@ def customer_facts(customers: DataFrame, lists: DataFrame, chunk: int = DEFAULT_
     sides = (
         customers.select("ref", "customer_number", "seq", "event_ts",
                          F.col("ref").alias("_cust"),
-                         F.lit(None).cast(ADDRESS_ITEM).alias("_addr"))
-        .unionByName(lists.select("ref", "customer_number", "seq", "event_ts",
-                                  F.lit(None).cast("string").alias("_cust"),
-                                  F.col("addresses")[0].alias("_addr")))
+                         F.lit(None).cast(ADDRESS_STATE).alias("_addr"))
+        .unionByName(joined.select("ref", "customer_number", "seq", "event_ts",
+                                   F.lit(None).cast("string").alias("_cust"),
+                                   F.struct("address_id", "address_ref", "phone_count").alias("_addr")))
     )
     scanned = running_last(sides, ["customer_number"], "seq", ["_cust", "_addr"], chunk=chunk)
     return scanned.filter(F.col("_cust_last").isNotNull() & F.col("_addr_last").isNotNull()).select(
@@ -128,11 +124,11 @@ def customer_facts(customers: DataFrame, lists: DataFrame, chunk: int = DEFAULT_
         F.col("_cust_last").alias("customer_ref"),
         F.col("_addr_last.address_id").alias("address_id"),
         F.col("_addr_last.address_ref").alias("address_ref"),
-        F.col("_addr_last.phone_refs").alias("phone_refs"),
+        F.col("_addr_last.phone_count").alias("phone_count"),
     )
 
 
-def customer_facts_all_addresses(customers: DataFrame, joined: DataFrame,
+def customer_facts_all_addresses(customers: DataFrame, joined: DataFrame, phones: DataFrame,
                                  chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Facts listing every address the customer owns at that moment, sorted by address id.
 
@@ -140,10 +136,10 @@ def customer_facts_all_addresses(customers: DataFrame, joined: DataFrame,
     its own changes and every address-phone row whose address is owned by c
     after it or was owned by c just before it, so an owner change also
     reports the old owner's smaller list. A fact needs a customer version and
-    at least one address ever owned. The address list at a trigger is found
-    by probing, for each address the customer ever owned, the latest
+    at least one address ever owned. The address list at a trigger holds the
+    addresses whose period of ownership by c contains it, each with its latest
     address-phone row at or before the trigger (an as-of lookup per address,
-    chunked like the other scans), and keeping the addresses still owned by c.
+    chunked like the other scans).
     """
     rows = running_last(joined.withColumn("_owner", F.col("customer_number")), ["address_id"], "seq", ["_owner"],
                         chunk=chunk, include_current=False).withColumnRenamed("_owner_last", "_prev_owner")
@@ -161,24 +157,24 @@ def customer_facts_all_addresses(customers: DataFrame, joined: DataFrame,
     triggers = triggers.filter(F.col("_cust_last").isNotNull() & F.col("_owns_last").isNotNull()).select(
         "ref", "customer_number", "seq", "event_ts", F.col("_cust_last").alias("customer_ref"))
 
-    # Probe every address the customer ever owned, just after the trigger's position.
-    ever = joined.select("customer_number", "address_id").distinct()
-    probes = triggers.join(ever, "customer_number").select(
-        "address_id", (F.col("seq") * 2 + 1).alias("_pos"),
-        F.col("ref").alias("_trigger"), F.col("customer_number").alias("_for"),
-        F.lit(None).cast("struct<owner:bigint,address_ref:string,phone_refs:array<string>>").alias("_state"))
+    # An owner's period of an address lasts until the address names another owner.
+    taken = rows.filter(~F.col("_prev_owner").eqNullSafe(F.col("customer_number"))).select(
+        "customer_number", "address_id", F.col("seq").alias("_from"),
+        F.lead("seq").over(Window.partitionBy("address_id").orderBy("seq")).alias("_until"))
+    during = (F.col("seq") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("seq") < F.col("_until")))
+    probes = triggers.withColumnRenamed("customer_number", "_for").join(
+        taken, (F.col("_for") == F.col("customer_number")) & during).select(
+        "address_id", (F.col("seq") * 2 + 1).alias("_pos"), F.col("ref").alias("_trigger"), "_for",
+        F.lit(None).cast("struct<address_ref:string,phone_count:int>").alias("_state"))
     states = joined.select(
         "address_id", (F.col("seq") * 2).alias("_pos"),
         F.lit(None).cast("string").alias("_trigger"), F.lit(None).cast("bigint").alias("_for"),
-        F.struct(F.col("customer_number").alias("owner"), "address_ref", "phone_refs").alias("_state"))
+        F.struct("address_ref", "phone_count").alias("_state"))
     looked_up = running_last(probes.unionByName(states), ["address_id"], "_pos", ["_state"], chunk=2 * chunk)
-    owned = (
-        looked_up.filter(F.col("_trigger").isNotNull() & (F.col("_state_last.owner") == F.col("_for")))
-        .groupBy(F.col("_trigger").alias("ref"), F.col("_for").alias("customer_number"))
-        .agg(F.array_sort(F.collect_list(F.struct(
-            "address_id", F.col("_state_last.address_ref").alias("address_ref"),
-            F.col("_state_last.phone_refs").alias("phone_refs")))).alias("addresses"))
-    )
+    shown = looked_up.filter(F.col("_trigger").isNotNull()).select(
+        F.col("_trigger").alias("ref"), F.col("_for").alias("customer_number"), "address_id", "_state_last.*")
+    owned = with_phone_refs(shown, phones).groupBy("ref", "customer_number").agg(
+        F.array_sort(F.collect_list(F.struct("address_id", "address_ref", "phone_refs"))).alias("addresses"))
     return triggers.join(owned, ["ref", "customer_number"], "left").select(
         "ref", "customer_number", "seq", "event_ts", "customer_ref",
         F.coalesce("addresses", F.array().cast(f"array<{ADDRESS_ITEM}>")).alias("addresses"))

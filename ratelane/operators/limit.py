@@ -177,6 +177,20 @@ def firings(facts_wm: DataFrame, params: LimiterParams = LimiterParams(),
     )
 
 
+def emissions(facts_wm: DataFrame, params: LimiterParams = LimiterParams(),
+              chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Per fact how many ``late_refire`` rows accept and discard it; facts without such rows are absent.
+
+    A pair is in every firing from its own on, so the rows are counted without listing them.
+    """
+    params.check()
+    own_firing = F.when(F.col("lateness") == "on_time", F.lit(0)).otherwise(F.col("rank") - F.col("n_on_time"))
+    times, passes = F.col("n_late") - own_firing + 1, F.col("rank") <= params.limit
+    return kept_pairs(facts_wm, params, chunk).groupBy("ref").agg(
+        F.sum(F.when(passes, times).otherwise(0)).cast("long").alias("accepted"),
+        F.sum(F.when(passes, 0).otherwise(times)).cast("long").alias("discarded"))
+
+
 def late_dropped(facts_wm: DataFrame, params: LimiterParams = LimiterParams()) -> DataFrame:
     """Facts whose every window has expired: watermark at or past the last
     window's end plus the allowed lateness."""

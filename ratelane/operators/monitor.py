@@ -127,7 +127,6 @@ def ingest_lag(messages: DataFrame, out_of_orderness: int = 30) -> DataFrame:
     )
 
 
-def enrichment_sizes(lists: DataFrame) -> DataFrame:
-    """Address count and total phone count of every emitted address list."""
-    return lists.select("ref", "customer_number", F.col("address_count").cast("int"),
-                        F.col("phone_count").cast("int"))
+def enrichment_sizes(joined: DataFrame) -> DataFrame:
+    """Address count and total phone count of every emitted address list (one address each)."""
+    return joined.select("ref", "customer_number", F.lit(1).alias("address_count"), "phone_count")

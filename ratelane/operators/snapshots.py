@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelane.functions.schemas import CUSTOMER_FIELDS
+from ratelane.operators.ordering import running_last
+
 CUSTOMER_SNAPSHOT_COLUMNS = ("customer_name", "customer_tier_code", "district", "sales_route", "delivery_instr")
 
 
@@ -48,6 +51,24 @@ def merge_customer_snapshot(snapshot: DataFrame | None, changes: DataFrame) -> D
     )
 
 
+def customer_history(customers: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Periods during which a customer's attributes stayed the same, by event time.
+
+    Of versions with one event time the last to arrive counts. A period ends
+    where the next one begins; the last has a null ``valid_to``. A customer's
+    versions are scanned in chunks of ``chunk_seconds`` of event time.
+    """
+    attributes = [f.lower() for f in CUSTOMER_FIELDS if f != "CUSTOMER_NUMBER"]
+    chunk = chunk_seconds * 1_000_000
+    versions = customers.groupBy("customer_number", "event_ts").agg(
+        F.max_by(F.struct("ref", *attributes), "seq").alias("_v")).withColumn("_at", F.unix_micros("event_ts"))
+    versions = versions.withColumn("_same", F.sha2(F.to_json(F.struct(*[F.col(f"_v.{a}") for a in attributes])), 256))
+    periods = running_last(versions, ["customer_number"], "_at", ["_same"], chunk=chunk, include_current=False).filter(
+        ~F.col("_same").eqNullSafe(F.col("_same_last"))).withColumn("_back", -F.col("_at"))
+    return running_last(periods, ["customer_number"], "_back", ["event_ts"], chunk=chunk, include_current=False).select(
+        "customer_number", F.col("event_ts").alias("valid_from"), F.col("event_ts_last").alias("valid_to"), "_v.*")
+
+
 def latest_addresses(addresses: DataFrame) -> DataFrame:
     """Latest version of each address with its owner, versions and distinct owners."""
     row = F.struct("ref", "seq", "customer_number", "city")
@@ -71,7 +92,7 @@ def current_phone_lists(phones: DataFrame) -> DataFrame:
 
 def current_customer_facts(facts: DataFrame) -> DataFrame:
     """The fact with the highest seq of every customer."""
-    cols = ["ref", "seq", "event_ts", "customer_ref", "address_id", "address_ref", "phone_refs"]
+    cols = [c for c in facts.columns if c != "customer_number"]
     return (
         facts.groupBy("customer_number").agg(F.max_by(F.struct(*cols), "seq").alias("_v"))
         .select("customer_number", *[f"_v.{c}" for c in cols])

@@ -70,38 +70,41 @@ def phone_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def address_phones(spark: SparkSession, base: str) -> DataFrame:
-    log = _log(spark, base)
+    return _listed_addresses(_log(spark, base)).drop("phone_count")
+
+
+def _joined(log: ChangeLog) -> DataFrame:
     return enrich.address_phones(log.keys("address"), log.keys("phone"))
 
 
+def _listed_addresses(log: ChangeLog) -> DataFrame:
+    return enrich.with_phone_refs(_joined(log), log.keys("phone"))
+
+
 def orphan_phones(spark: SparkSession, base: str) -> DataFrame:
     log = _log(spark, base)
     return enrich.orphan_phones(log.keys("address"), log.keys("phone"))
 
 
 def address_lists(spark: SparkSession, base: str) -> DataFrame:
-    log = _log(spark, base)
-    return enrich.address_lists(enrich.address_phones(log.keys("address"), log.keys("phone")))
+    return enrich.address_lists(_listed_addresses(_log(spark, base)))
 
 
 def facts_of(log: ChangeLog) -> DataFrame:
-    """Slim customer facts (refs only), materialized once per log: the limiter reads them several times."""
+    """Slim customer facts (refs and the number of phones), materialized once per log: the limiter reads them several times."""
     if log.facts is None:
-        lists = enrich.address_lists(enrich.address_phones(log.keys("address"), log.keys("phone")))
-        log.facts = materialize(enrich.customer_facts(log.keys("customer"), lists))
+        log.facts = materialize(enrich.customer_facts(log.keys("customer"), _joined(log)))
     return log.facts
 
 
 def customer_facts(spark: SparkSession, base: str) -> DataFrame:
-    return facts_of(_log(spark, base))
-
-
+    log = _log(spark, base)
+    return enrich.with_phone_refs(facts_of(log), log.keys("phone")).drop("phone_count")
 
 
 def customer_facts_all_addresses(spark: SparkSession, base: str) -> DataFrame:
     log = _log(spark, base)
-    joined = enrich.address_phones(log.keys("address"), log.keys("phone"))
-    return enrich.customer_facts_all_addresses(log.keys("customer"), joined)
+    return enrich.customer_facts_all_addresses(log.keys("customer"), materialize(_joined(log)), log.keys("phone"))
 
 
 def encode_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -330,7 +333,7 @@ def approx_active_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enrichment_sizes(spark: SparkSession, base: str) -> DataFrame:
-    return monitor.enrichment_sizes(address_lists(spark, base))
+    return monitor.enrichment_sizes(_joined(_log(spark, base)))
 
 
 def lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -367,9 +370,62 @@ def never_accepted_facts(spark: SparkSession, base: str) -> DataFrame:
         (F.col("accepted_windows") + F.col("discarded_windows")).alias("windows"))
 
 
+# ------------------------------------------------------------ follow-up of single messages
+
+
+def _emitted(log: ChangeLog, params: LimiterParams) -> DataFrame:
+    return lim.emissions(facts_with_watermark(log, params), params)
+
+
+def trace_messages(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
+    """Every message with its outcome, so that no update goes missing unnoticed."""
+    params.check()
+    log = _log(spark, base)
+    return audit.trace_messages(log.log.select("ref", "topic", "seq", "reason"),
+                                enrich.orphan_phones(log.keys("address"), log.keys("phone")), facts_of(log),
+                                _emitted(log, params))
+
+
+def resend_suppressed_facts(spark: SparkSession, base: str, out: str,
+                            params: LimiterParams = LimiterParams()) -> DataFrame:
+    """Resend the latest fact of every customer whose latest update was discarded or dropped as late.
+
+    Each document is written to ``out`` as a value-only message, in a folder of this run.
+    """
+    params.check()
+    log = _log(spark, base)
+    held = materialize(audit.suppressed_customers(facts_of(log), _emitted(log, params)))
+    docs = fact_documents(held, log.envelopes("customer"), log.envelopes("address"), log.envelopes("phone"))
+    rows = materialize(held.join(docs.withColumnRenamed("json", "payload"), "ref").select(
+        "customer_number", "ref", "seq", "event_ts", "cause", "delivered_ref", "missed", "payload"))
+    _written(rows.select(F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value")), out)
+    return rows
+
+
+def resend_suppressed_facts_to_scratch(spark: SparkSession, base: str) -> DataFrame:
+    """``resend_suppressed_facts`` into a new job-owned folder."""
+    return resend_suppressed_facts(spark, base, scratch_folder(spark, "resent"))
+
+
+def preview_backlog_facts(spark: SparkSession, base: str) -> DataFrame:
+    """The facts that publishing the customer backlog would add; nothing is published."""
+    log = _log(spark, base)
+    found = audit.preview_backlog_facts(log_backlog(spark, base), log.keys("customer"), _joined(log))
+    return enrich.with_phone_refs(found, log.keys("phone")).drop("phone_count")
+
+
 # ------------------------------------------------------------ audits and keyed tables
 
 
+def customer_history(spark: SparkSession, base: str) -> DataFrame:
+    return snapshots.customer_history(_log(spark, base).decoded("customer"))
+
+
+def field_changes(spark: SparkSession, base: str) -> DataFrame:
+    log = _log(spark, base)
+    return audit.field_changes(log.decoded("customer"), log.decoded("address"))
+
+
 def changes_by_op_type(spark: SparkSession, base: str) -> DataFrame:
     return audit.changes_by_op_type(_log_once(spark, base).valid())
 
@@ -410,7 +466,9 @@ def current_phone_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_customer_facts(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.current_customer_facts(facts_of(_log(spark, base)))
+    log = _log(spark, base)
+    latest = snapshots.current_customer_facts(facts_of(log))
+    return enrich.with_phone_refs(latest, log.keys("phone")).drop("phone_count")
 
 
 def stale_address_facts(spark: SparkSession, base: str) -> DataFrame:

@@ -38,9 +38,9 @@ def random_changes(seed, n=300, customers=4, addresses=6):
 
 def spark_joins(spark, changes, chunk):
     f = changes_frame(spark, changes)
-    joined = enrich.address_phones(f["address"], f["phone"])
-    facts = enrich.customer_facts(f["customer"], enrich.address_lists(joined), chunk=chunk)
-    return f, joined, facts
+    joined = enrich.address_phones(f["address"], f["phone"], chunk=chunk)
+    facts = enrich.customer_facts(f["customer"], joined, chunk=chunk)
+    return f, *(enrich.with_phone_refs(rows, f["phone"]) for rows in (joined, facts))
 
 
 def fact_rows(df):
@@ -71,7 +71,7 @@ def test_golden_all_addresses(spark):
     f = changes_frame(spark, golden_changes())
     joined = enrich.address_phones(f["address"], f["phone"])
     got = {(r["ref"], r["customer_number"]): [(a["address_ref"], list(a["phone_refs"])) for a in r["addresses"]]
-           for r in enrich.customer_facts_all_addresses(f["customer"], joined).collect()}
+           for r in enrich.customer_facts_all_addresses(f["customer"], joined, f["phone"]).collect()}
     assert got == {
         ("m3", 10000): [("m2", [])],
         ("m4", 10000): [("m2", ["m1", "m4"])],
@@ -100,7 +100,7 @@ def test_random_facts_match_model(spark, chunk):
     assert fact_rows(facts) == model_fact_rows(expected["customer_facts"])
     got_ap = sorted((r["ref"], r["address_ref"], tuple(r["phone_refs"])) for r in joined.collect())
     assert got_ap == sorted((r["ref"], r["address_ref"], tuple(r["phone_refs"])) for r in expected["address_phones"])
-    got_pl = sorted((r["ref"], tuple(r["phone_refs"])) for r in enrich.phone_lists(f["phone"]).collect())
+    got_pl = sorted((r["ref"], tuple(r["phone_refs"])) for r in enrich.phone_lists(f["phone"], chunk).collect())
     assert got_pl == sorted((r["ref"], tuple(r["phone_refs"])) for r in expected["phone_lists"])
 
 
@@ -111,7 +111,7 @@ def test_random_all_address_facts_match_model(spark, chunk):
     joined = enrich.address_phones(f["address"], f["phone"])
     got = sorted((r["ref"], r["customer_number"], r["customer_ref"],
                   tuple((a["address_id"], a["address_ref"], tuple(a["phone_refs"])) for a in r["addresses"]))
-                 for r in enrich.customer_facts_all_addresses(f["customer"], joined, chunk=chunk).collect())
+                 for r in enrich.customer_facts_all_addresses(f["customer"], joined, f["phone"], chunk=chunk).collect())
     want = sorted((r["ref"], r["customer_number"], r["customer_ref"],
                    tuple((a, ar, tuple(p)) for a, ar, p in r["addresses"]))
                   for r in model.all_address_facts(changes))
