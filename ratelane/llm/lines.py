@@ -2,9 +2,9 @@
 
 A line is boilerplate on a host when it stands on more than ``ratio`` of the
 host's pages, and on ``min_hits`` of them at least, because a share of a few
-pages says nothing. Copies of a page are one page here: pages that agree in the
-line with the smallest hash count once, so that an article's own lines stay
-when the site holds many copies of it.
+pages says nothing. Exact copies of a page are one page here: pages with equal
+texts count once, so that an article's own lines stay when the site holds many
+copies of it. Pages that merely share lines are pages of their own.
 
 Lines are compared without outer blanks; blank lines always stay. A line that
 a page repeats counts once for that page. Pages with a null host form one host.
@@ -24,7 +24,7 @@ MIN_HITS = 5
 
 def line_keys(text: str) -> Column:
     """A hash for each distinct line that isn't blank."""
-    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda x: x != "")
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
     return F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))
 
 
@@ -33,8 +33,8 @@ def boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO, min
 
     A host has at most 1 / ratio times the lines of an average page of them.
     """
-    pages = docs.select(F.col(host).alias("host"), line_keys("text").alias("lines"))
-    pages = pages.withColumn("page", F.array_min("lines")).filter("page is not null")
+    pages = docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), line_keys("text").alias("lines"))
+    pages = pages.filter(F.size("lines") > 0)
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     hits = (pages.select("host", "page", F.explode("lines").alias("line")).distinct()
             .groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_hits))

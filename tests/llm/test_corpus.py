@@ -112,6 +112,13 @@ def test_boilerplate_goes_and_copies_of_a_page_stay(spark):
     assert [got[50 + i]["text"] for i in range(len(ODD))] == ODD
 
 
+def test_pages_that_share_their_lines_count_each(spark):
+    shared = [f"shared line {i}" for i in range(20)]
+    pages = ["\n".join([*shared, f"own line {i}"]) for i in range(8)]
+    got = by_id(lines.drop_boilerplate(table(spark, pages, sources=["site"] * 8)))
+    assert [got[i]["text"] for i in range(8)] == [f"own line {i}" for i in range(8)]
+
+
 def test_mix_stays_within_one_block_of_its_targets(spark):
     sources = ["big"] * 600 + ["mid"] * 300 + [None] * 100
     docs = table(spark, ["t"] * 1000, sources=sources)
