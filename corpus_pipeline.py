@@ -12,6 +12,8 @@ from ratelane.llm import decontaminate, languages, lines, mixing, near_duplicate
 from ratelane.llm.labelled import training_rows
 from ratelane.llm.tables import saved
 
+SIMILAR_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; texts without letters and ambiguous ones go."""
@@ -27,8 +29,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group of near-duplicates, linked from ``SIMILAR_PERCENT`` percent of common word runs."""
+    return near_duplicates.drop_near_duplicates(docs, SIMILAR_PERCENT)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,6 +52,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert [r["doc_id"] for r in near_duplicates.drop_near_duplicates(repeated).collect()] == [7]
 
 
+def test_pipeline_keeps_one_of_copies_that_share_four_fifths(spark):
+    base = words(7, 124).split()
+    texts = [" ".join(base), " ".join([*base[:112], *(f"new{k}" for k in range(12))]), " ".join([*base[:98], *(f"other{k}" for k in range(26))])]
+    docs = table(spark, texts)
+    assert sorted(r["doc_id"] for r in near_duplicates.drop_near_duplicates(docs, 85).collect()) == [0, 1, 2]
+    assert sorted(r["doc_id"] for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [0, 2]
+    assert [near_duplicates.band_count(p) for p in (80, 85, 100)] == [35, 24, 1]
+
+
 def test_more_copies_than_a_block_form_one_group(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     base = words(4, 200).split()
