@@ -87,6 +87,6 @@ def interleave(docs: DataFrame, shares: DataFrame, source: str = "source", block
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order in which training reads all documents, sources mixed by the square root of their sizes."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source")
+    """All documents in the order in which training reads them, sources mixed by the square root of their sizes."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return interleave(docs, root_shares(docs))

@@ -141,6 +141,14 @@ def test_mix_stays_within_one_block_of_its_targets(spark):
         assert (np.abs(had - np.arange(1, len(slots) + 1) * share / 10) < 1).all()
 
 
+def test_mix_returns_whole_documents(spark, tmp_path):
+    docs = table(spark, ["first text", "second text", None])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = mixing.mixed_documents(spark, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "slot", "place", "on_target"]
+    assert sorted(mixed.select(*docs.columns).collect()) == sorted(docs.collect())
+
+
 def test_fingerprints_test_equality_and_locate_edits(spark):
     old = "\n".join(words(i, 12) for i in range(6))
     new = old.replace(old.split("\n")[3], "another line")
