@@ -2,14 +2,18 @@
 
 1. ``base_spans`` finds e-mail addresses, IP addresses, card and phone numbers
    by their format. They are the seeds.
-2. The two words before a seed are a pattern. Patterns that introduce at least
-   ``SUPPORT`` different seeds are looked up in all texts, with every word that
-   follows them.
+2. What stands before a seed gives its patterns, one of each form: the two words
+   before it, the word before it if that begins a line, and the word before it
+   anywhere. The start of a document counts as a word. Patterns that introduce at
+   least ``SUPPORT`` different seeds are looked up in all texts, with every value
+   that follows them.
 3. Patterns and the values that follow them form a graph. A pattern is trusted
    by the share of its mentions that are trusted values, a value by the patterns
-   that introduce it; ``ROUNDS`` rounds let trust spread from the seeds.
-4. Words with a digit or an @ that follow a pattern trusted by ``TRUST`` or more
-   are reported with the pattern's most frequent kind.
+   that introduce it; ``ROUNDS`` rounds let trust spread from the seeds. Forms
+   describe the same mentions, so the form that speaks most for a value counts.
+4. Values with a digit or an @ that follow a pattern trusted by ``TRUST`` or more
+   are reported with the most frequent kind of the first such form. A value is a
+   word, or a number with the groups of digits that follow it on its line.
 
 Texts in which nothing introduces personal data gain no spans in this way.
 Null texts are empty and have no spans. Spans are code points, end exclusive.
@@ -44,6 +48,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A word that ends in digits and has no small letters may be the first group of a longer number.
+# The longest numbers written in groups, those of bank accounts, have nine.
+GROUPED = re.compile(r"[^a-z@]*[0-9]\)?")
+GROUPS = re.compile(r"(?:[ \t]+(?:[-/][ \t]+)?\(?[0-9]+\)?(?:[-./]?[0-9]+)*(?![^\s.,;:!?)\]}<>\"'|])){1,8}")
 MARKS = np.zeros(256, bool)
 MARKS[[*range(48, 58), 64]] = True
 EDGES = " \t\r\n.,;:!?()[]{}<>\"'|"
@@ -81,7 +89,7 @@ class Page:
     """One document's words and their places in code points."""
 
     def __init__(self, block: tb.Block, words: tb.Words, row: int):
-        self.text = block.text(row).decode()
+        self.row, self.text = row, block.text(row).decode()
         begin = block.offsets[row]
         chars = np.cumsum((block.data[begin: block.offsets[row + 1]] & 0xC0) != 0x80)
         own = slice(words.first[row], words.first[row + 1])
@@ -93,13 +101,21 @@ class Page:
         return int(np.searchsorted(self.starts, char, "right")) - 1
 
     def value_at(self, i: int) -> tuple[str, int, int] | None:
-        """Word i of the block without outer punctuation, if it could name someone or something."""
+        """The value that begins with word i of the block, without outer punctuation, if it could name someone or something."""
         start, end = int(self.starts[i - self.first]), int(self.ends[i - self.first])
+        if GROUPED.fullmatch(self.text, start, end) and (more := GROUPS.match(self.text, end)):
+            end = more.end()
         word = self.text[start:end]
         start += len(word) - len(word.lstrip(EDGES))
         word = word.strip(EDGES)
+        if word.count(")") > word.count("(") and self.text[start - 1: start] == "(":
+            start, word = start - 1, "(" + word
         return (word, start, start + len(word)) if len(word) >= SHORTEST and re.search("[0-9@]", word) else None
 
+    def known_values(self) -> dict[int, str]:
+        """Values found by format, by the word of the block in which they begin."""
+        return {self.first + self.word_at(start): self.text[start:end] for _, start, end in reversed(base_spans(self.text))}
+
 
 def _marked_rows(block: tb.Block) -> np.ndarray:
     """Rows with a digit or an @; others hold no identifier."""
@@ -107,26 +123,34 @@ def _marked_rows(block: tb.Block) -> np.ndarray:
     return np.flatnonzero(np.diff(np.searchsorted(places, block.offsets)))
 
 
-def _contexts(words: tb.Words) -> np.ndarray:
-    """For each word of the block a hash of the two words before it; the first two words of a document have 0."""
-    out = np.zeros(len(words.hashes), np.uint64)
-    out[2:] = tb.grams(words.hashes, 2)[:-1]
-    heads = words.first[:-1]
-    for i in (0, 1):
-        at = heads + i
-        out[at[at < words.first[1:]]] = 0
-    return out
+def _contexts(block: tb.Block, words: tb.Words) -> list[np.ndarray]:
+    """For each word of the block a hash of what stands before it, in each of the forms; 0 where a form doesn't apply."""
+    n, heads = len(words.hashes), words.first[:-1][np.diff(words.first) > 0]
+    last, second = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
+    last[1:] = words.hashes[:-1]
+    last[heads] = 0
+    second[1:] = last[:-1]
+    second[heads] = 0
+    line = np.searchsorted(np.flatnonzero(block.data == 10), words.starts)
+    begins = np.ones(n, bool)
+    begins[1:] = line[1:] != line[:-1]
+    begins[heads] = True
+    labelled = np.zeros(n, bool)
+    labelled[1:] = begins[:-1]
+    pair = tb.mix(tb.mix(second + np.uint64(1)) + last)
+    return [pair, np.where(labelled & (last != 0), tb.mix(last + np.uint64(2)), np.uint64(0)),
+            np.where(last != 0, tb.mix(last + np.uint64(3)), np.uint64(0))]
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, block in tb.blocks(batches):
         words, out = tb.Words(block, tb.SPACED_WORDS), []
-        contexts = _contexts(words)
+        contexts = _contexts(block, words)
         for row in _marked_rows(block):
             page = Page(block, words, row)
             for kind, start, end in base_spans(page.text):
-                if context := int(contexts[page.first + page.word_at(start)]):
-                    out.append((context, kind, page.text[start:end]))
+                word = page.first + page.word_at(start)
+                out += [(int(form[word]), kind, page.text[start:end]) for form in contexts if form[word]]
         yield pa.RecordBatch.from_arrays([
             pa.array(np.array([x[0] for x in out], np.uint64).view(np.int64)), pa.array([x[1] for x in out], pa.string()),
             pa.array([x[2] for x in out], pa.string())], names=["pattern", "kind", "value"])
@@ -137,19 +161,24 @@ def _instances(patterns):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = tb.Lookup(patterns.value)
         for _, block in tb.blocks(batches):
-            words, counts, pages = tb.Words(block, tb.SPACED_WORDS), Counter(), {}
-            contexts, row_of, marked = _contexts(words), words.rows(), set(_marked_rows(block).tolist())
-            hits = lookup.find(contexts)
-            for word, context, row in zip(hits.tolist(), contexts[hits].view(np.int64).tolist(), row_of[hits].tolist()):
-                value = None
-                if row in marked:
-                    if row not in pages:
-                        pages = {row: Page(block, words, row)}
-                    value = pages[row].value_at(word)
-                counts[context, value and value[0]] += 1
+            words, counts = tb.Words(block, tb.SPACED_WORDS), Counter()
+            row_of, marked = words.rows(), np.zeros(block.rows, bool)
+            marked[_marked_rows(block)] = True
+            found = [(form, hits, contexts[hits].view(np.int64)) for form, contexts in enumerate(_contexts(block, words))
+                     if len(hits := lookup.find(contexts))]
+            values, page, known = {}, None, {}
+            for word in np.unique(np.concatenate([hits[marked[row_of[hits]]] for _, hits, _ in found] or [[]])).astype(int).tolist():
+                if page is None or row_of[word] != page.row:
+                    page = Page(block, words, row_of[word])
+                    known = page.known_values()
+                if value := known.get(word) or (page.value_at(word) or [None])[0]:
+                    values[word] = value
+            for form, hits, contexts in found:
+                counts.update((context, form, values.get(word)) for word, context in zip(hits.tolist(), contexts.tolist()))
             yield pa.RecordBatch.from_arrays([
-                pa.array([k[0] for k in counts], pa.int64()), pa.array([k[1] for k in counts], pa.string()),
-                pa.array(list(counts.values()), pa.int64())], names=["pattern", "value", "n"])
+                pa.array([k[0] for k in counts], pa.int64()), pa.array([k[1] for k in counts], pa.int32()),
+                pa.array([k[2] for k in counts], pa.string()), pa.array(list(counts.values()), pa.int64())],
+                names=["pattern", "form", "value", "n"])
     return run
 
 
@@ -165,8 +194,8 @@ def trusted_patterns(docs: DataFrame, support: int = SUPPORT, trust: float = TRU
     rows = kinds.select("pattern").toLocalIterator()
     while block := [r[0] for r in islice(rows, PATTERN_BLOCK)]:
         keys = spark.sparkContext.broadcast(np.sort(np.array(block, np.int64).view(np.uint64)))
-        found.append(saved(texts.mapInArrow(_instances(keys), "pattern long, value string, n long")
-                           .groupBy("pattern", "value").agg(F.sum("n").alias("n")), "instances"))
+        found.append(saved(texts.mapInArrow(_instances(keys), "pattern long, form int, value string, n long")
+                           .groupBy("pattern", "form", "value").agg(F.sum("n").alias("n")), "instances"))
     if not found:
         return kinds.select("pattern", "kind", F.lit(0.0).alias("trust")).limit(0)
     edges = found[0]
@@ -176,8 +205,8 @@ def trusted_patterns(docs: DataFrame, support: int = SUPPORT, trust: float = TRU
     scored = edges.withColumn("belief", F.coalesce("seed", F.lit(0.0)))
     for _ in range(ROUNDS):
         patterns = saved(scored.groupBy("pattern").agg((F.sum(F.col("n") * F.col("belief")) / F.sum("n")).alias("trust")), "trust")
-        beliefs = edges.filter("value is not null").join(patterns, "pattern").groupBy("value").agg(
-            (1 - F.exp(F.sum(F.log1p(-F.least("trust", F.lit(0.99)))))).alias("learned"))
+        beliefs = edges.filter("value is not null").join(patterns, "pattern").groupBy("value", "form").agg(
+            (1 - F.exp(F.sum(F.log1p(-F.least("trust", F.lit(0.99)))))).alias("learned")).groupBy("value").agg(F.max("learned").alias("learned"))
         scored = edges.join(beliefs, "value", "left").withColumn("belief", F.coalesce("seed", "learned", F.lit(0.0)))
     return patterns.filter(F.col("trust") >= trust).join(kinds.select("pattern", "kind"), "pattern")
 
@@ -189,22 +218,24 @@ def _report(patterns, passed: list[str]):
         for batch, block in tb.blocks(batches, "_text"):
             words = tb.Words(block, tb.SPACED_WORDS)
             base, more = [[] for _ in range(block.rows)], [[] for _ in range(block.rows)]
-            contexts = _contexts(words) if len(keys) else None
+            contexts = _contexts(block, words) if len(keys) else None
             for row in _marked_rows(block):
                 found = base_spans(block.text(row).decode())
                 base[row] = [dict(zip(("kind", "start", "end"), x)) for x in found]
                 if contexts is None:
                     continue
-                own = contexts[words.first[row]: words.first[row + 1]]
-                hits = lookup.find(own)
-                if len(hits):
-                    page = Page(block, words, row)
+                own, hits = slice(words.first[row], words.first[row + 1]), {}
+                for form in contexts:
+                    for i in lookup.find(form[own]).tolist():
+                        hits.setdefault(own.start + i, form[own.start + i])
+                if hits:
+                    page, end = Page(block, words, row), 0
                     taken = sorted((s, e) for _, s, e in found)
-                    for i in hits:
-                        value = page.value_at(words.first[row] + i)
-                        if value and not overlaps(taken, value[1], value[2]):
-                            kind = kinds[np.searchsorted(keys, own[i])]
-                            more[row].append({"kind": kind, "start": value[1], "end": value[2]})
+                    for i in sorted(hits):
+                        value = page.value_at(i)
+                        if value and value[1] >= end and not overlaps(taken, value[1], value[2]):
+                            end = value[2]
+                            more[row].append({"kind": kinds[np.searchsorted(keys, hits[i])], "start": value[1], "end": end})
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in passed), pa.array(base, pa.list_(ARROW_SPAN)),
                                               pa.array(more, pa.list_(ARROW_SPAN))], names=[*passed, "formats", "learned"])
     return run

@@ -106,6 +106,16 @@ def test_learned_contexts_find_identifiers_without_a_known_format(spark):
     assert all(len(got[i]["formats"]) == 1 for i in range(8)) and got[0]["_n"] == "mine"
 
 
+def test_labels_find_numbers_written_in_groups(spark):
+    # All numbers are made up for this test.
+    known = [f"{words(i, 8)}\nPhone: +1 (555) 010-99{i:02}\n{words(50 + i, 8)}" for i in range(12)]
+    numbers = ["(555) 010-9999", "555 123 4567", "12345 67890", "555-0100"]
+    texts = [*known, *(f"{words(80 + i, 5)}\nPhone: {x}, {words(90 + i, 3)}" for i, x in enumerate(numbers)), "Phone: 555 123 4568"]
+    got = by_id(personal_data.find_personal_data(table(spark, texts)))
+    found = [[(x["kind"], texts[i][x["start"]:x["end"]]) for x in got[i]["learned"]] for i in range(len(texts))]
+    assert found == [[]] * 12 + [[("phone", x)] for x in [*numbers, "555 123 4568"]]
+
+
 @pytest.mark.parametrize("text, spans", [
     ("a@b.c@d.e x@y", [("email", 0, 5)]), ("1.2.3.4.5.6.7.8 1.2.3.999", [("ip", 0, 7), ("ip", 8, 15)]),
     ("4111 1111-1111 1111", [("card", 0, 19)]), ("4111111111111112", []), ("+1 (555) 010-9999.", [("phone", 0, 17)])])
