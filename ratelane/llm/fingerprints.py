@@ -1,7 +1,9 @@
 """Document fingerprints: a hash tree over pieces, paragraphs and the whole document.
 
-A paragraph is a line; its pieces end at a sentence end or after ``PIECE``
-characters. Paragraph digests hash the digests of their pieces and the root
+A paragraph is a line; its pieces are runs of two words at most, which end at a
+sentence end. Words longer than ``LONGEST`` characters are cut, so that texts
+without blanks have pieces, too. Short texts thus have several pieces, and an
+edit leaves those before it as they are. Paragraph digests hash the digests of their pieces and the root
 hashes those of the paragraphs. A fingerprint string is
 ``root:paragraph digests:piece sketch``:
 
@@ -18,7 +20,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-PIECE = 64
+LONGEST = 16
+WORD = r"[^\s.!?]{1,%d}" % LONGEST
+PIECE = rf"\s*{WORD}(?:\s+{WORD})?[.!?]*|\s+|[.!?]+"
 SKETCH = 128
 # Documents are compared with their neighbour by id inside ranges of 2**RANGE_BITS ids;
 # range ends are linked inside groups of 2**GROUP_BITS ranges.
@@ -30,7 +34,7 @@ LEAST = -(1 << 63)
 def fingerprint(text: Column) -> Column:
     pieces = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n", -1),
-        lambda line: F.transform(F.regexp_extract_all(line, F.lit(r"[^.!?]{1,%d}[.!?]*|[.!?]+" % PIECE), F.lit(0)), F.md5))
+        lambda line: F.transform(F.regexp_extract_all(line, F.lit(PIECE), F.lit(0)), F.md5))
     # Each step is the argument of the next one, so that no digest is computed twice.
     built = F.transform(F.array(pieces), lambda p: F.struct(
         F.transform(p, lambda line: F.md5(F.concat_ws("", line))).alias("paragraphs"),

@@ -169,6 +169,13 @@ def test_fingerprints_test_equality_and_locate_edits(spark):
     assert row[0] == [3] and 0.5 < row[1] < 1 and row[2] and row[3] == 0 and row[4] == 1
 
 
+def test_a_short_text_is_like_its_edit(spark):
+    row = spark.createDataFrame([("the old mill by the river", "the old mill burnt down today", "nobody saw any other boat")], "a string, b string, c string").select(
+        *(fingerprints.fingerprint(F.col(c)).alias(c) for c in "abc")).select(
+        fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("c"))).first()
+    assert 0 < row[0] < 1 and row[1] == 0
+
+
 def test_edits_take_the_next_document(spark):
     ids = [5, 900, 901, 100000, None]
     texts = ["five!", "nine", "abcdef", "ÄÖÜäöü", None]
