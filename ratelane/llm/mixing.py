@@ -19,9 +19,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ratelane.llm.tables import packed, saved, unpacked
+
 BLOCK = 16
 RESOLUTION = 1000
-SALTS = 256
+# A source is numbered in so many parts, or in more if the documents would otherwise fill more than PART_ROWS rows a part.
+PARTS = 256
+PART_ROWS = 1 << 17
 
 
 def root_shares(docs: DataFrame, source: str = "source", resolution: int = RESOLUTION) -> DataFrame:
@@ -56,34 +60,34 @@ def cycle(shares: DataFrame) -> DataFrame:
 
 
 def interleave(docs: DataFrame, shares: DataFrame, source: str = "source", block: int = BLOCK) -> DataFrame:
-    """``docs`` in mixed order with ``slot``, ``place`` (in the slot's block) and ``on_target``.
+    """``docs`` in mixed order with ``slot``, ``place`` (in the slot's block) and ``on_target``, which replace columns of these names.
 
     Sources without a share are an error of the caller; their documents come last, with a null slot.
     """
-    columns = docs.columns
-    # Numbers within a source, counted in salted parts so that a large source is spread over many tasks.
-    rows = docs.withColumn("_key", F.xxhash64(*columns)).withColumn("_salt", F.pmod("_key", F.lit(SALTS)))
-    parts = rows.groupBy(F.col(source).alias("_of"), F.col("_salt").alias("_part")).agg(F.count("*").alias("_n"))
-    by_source = Window.partitionBy("_of")
-    parts = parts.select("_of", "_part", F.sum("_n").over(by_source).alias("_all"), (F.sum("_n").over(
-        by_source.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_before"))
-    within = F.row_number().over(Window.partitionBy(source, "_salt").orderBy("_key")) - 1
-    numbered = (rows.withColumn("_number", within)
-                .join(parts, rows[source].eqNullSafe(parts["_of"]) & (F.col("_salt") == F.col("_part")))
-                .withColumn("_number", F.col("_number") + F.col("_before"))
-                .withColumn("_block", F.expr(f"_number div {block}")))
-    plan = cycle(shares).select(F.col("source").alias("_source"), "share", "total", F.col("slot").alias("_slot"), "nth")
-    sizes = parts.select("_of", "_all").distinct()
-    limits = plan.select("_source", "share", "total").distinct().join(
-        sizes, F.col("_source").eqNullSafe(F.col("_of"))).agg(
-        F.min(F.expr(f"(_all div {block}) * total div share")).alias("_until"))
-    lengths = plan.select(F.col("_source").alias("_name"), F.col("share").alias("_share")).distinct()
-    placed = (numbered.join(lengths, numbered[source].eqNullSafe(F.col("_name")), "left")
-              .join(plan, numbered[source].eqNullSafe(F.col("_source")) & (F.expr("_block % _share") == F.col("nth")), "left"))
-    return (placed.crossJoin(F.broadcast(limits)).select(
-        *(placed[c] for c in columns), F.expr("(_block div share) * total + _slot").alias("slot"),
-        F.expr(f"cast(_number % {block} as int)").alias("place"), F.expr("(_block div share) * total + _slot < _until").alias("on_target"))
-        .orderBy(F.col("slot").asc_nulls_last(), "place"))
+    # Numbers within a source, counted in parts by hash so that a large source is spread over many tasks.
+    # The small tables are written first: the planner then knows that the documents needn't be dealt out again to meet them.
+    parts = max(PARTS, docs.count() // PART_ROWS)
+    key = F.xxhash64(*docs.columns)
+    rows = packed(docs, source=F.col(source), key=key, part=F.pmod(key, F.lit(parts)))
+    by_source = Window.partitionBy("of")
+    counts = rows.groupBy(F.col("source").alias("of"), F.col("part").alias("of_part")).agg(F.count("*").alias("n"))
+    counts = saved(counts.select("of", "of_part", F.sum("n").over(by_source).alias("size"), (F.sum("n").over(
+        by_source.orderBy("of_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before")), "mix-parts")
+    plan = saved(cycle(shares).withColumnRenamed("source", "planned").withColumnRenamed("slot", "in_cycle"), "mix-plan")
+    lengths = plan.select(F.col("planned").alias("named"), F.col("share").alias("length"), F.col("total").alias("slots")).distinct()
+    limits = lengths.join(counts.select("of", "size").distinct(), F.col("named").eqNullSafe(F.col("of"))).agg(
+        F.min(F.expr(f"(size div {block}) * slots div length")).alias("until"))
+    within = F.row_number().over(Window.partitionBy("source", "part").orderBy("key")) - 1
+    numbered = (rows.withColumn("within", within)
+                .join(counts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+                .withColumn("number", F.col("within") + F.col("before"))
+                .withColumn("block", F.expr(f"number div {block}")))
+    placed = (numbered.join(lengths, F.col("source").eqNullSafe(F.col("named")), "left")
+              .join(plan, F.col("source").eqNullSafe(F.col("planned")) & (F.expr("block % length") == F.col("nth")), "left"))
+    slots = placed.crossJoin(F.broadcast(limits)).select(
+        "row", F.expr("(block div length) * slots + in_cycle").alias("slot"), F.expr(f"cast(number % {block} as int)").alias("place"),
+        F.expr("(block div length) * slots + in_cycle < until").alias("on_target"))
+    return unpacked(slots, docs.columns, "slot", "place", "on_target").orderBy(F.col("slot").asc_nulls_last(), "place")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

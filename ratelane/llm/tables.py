@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ratelane.session import scratch_folder
 
@@ -16,3 +16,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame, **named: Column) -> DataFrame:
+    """``docs`` as one struct column ``row``, beside columns of the operator's own that can't clash with it."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *(c.alias(n) for n, c in named.items()))
+
+
+def unpacked(rows: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """The columns of the packed documents, then ``added``; a document's column of an added name is replaced."""
+    return rows.select(*(F.col("row")[c].alias(c) for c in columns if c not in added), *added)
