@@ -49,7 +49,7 @@ def test_facts_and_limiter_match_model(spark, base):
                                   customer_number=r["customer_number"] if entity != "phone" else None,
                                   address_id=r["address_id"] if entity != "customer" else None)
     expected = model.joins(list(keys.values()))
-    facts = batch.facts_of(log)
+    facts = batch.customer_facts(spark, base)
     got = sorted((r["ref"], r["customer_ref"], r["address_ref"], tuple(r["phone_refs"])) for r in facts.collect())
     assert got == sorted((r["ref"], r["customer_ref"], r["address_ref"], tuple(r["phone_refs"]))
                          for r in expected["customer_facts"])
