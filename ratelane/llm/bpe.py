@@ -127,6 +127,7 @@ class Splitter:
         self.rules = Tokenizer.from_str(rules.splitting)
         self.kinds = np.zeros(0x110000, np.uint8)
         self.known: set[str] = set()
+        self.met: set[str] = set()
         # Characters newer than Python's tables: texts with them are normalized by the tokenizer.
         self.newer: set[str] = set()
         self._learn({" "})
@@ -142,7 +143,8 @@ class Splitter:
         self.known |= characters
 
     def normalized(self, text: str) -> str:
-        characters = set(text) - self.known
+        characters = set(text) - self.met
+        self.met |= characters
         self.newer |= {c for c in characters if unicodedata.category(c) == "Cn"}
         if self.newer and not self.newer.isdisjoint(text):
             low = self.rules.normalizer.normalize_str(text)
@@ -150,7 +152,6 @@ class Splitter:
             # Python ends Greek words with another small sigma; the tokenizer doesn't.
             low = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         self._learn(set(low) - self.known)
-        self.known |= characters
         return low
 
     def words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
