@@ -126,115 +126,78 @@ class CustomerFactProcessor(StatefulProcessor):
 
 LIMITER_SCHEMA = ("ref string, customer_number bigint, seq bigint, event_ts timestamp, window_start timestamp, "
                   "window_end timestamp, firing int, rank int, route string, fired_at timestamp")
-_PAIR_STATE = ("window_start_ms long, window_end_ms long, ref string, seq long, event_ts_ms long, "
-               "event_ts_us long")
 
 
 class WindowLimiterProcessor(StatefulProcessor):
-    """Per-customer limiter over sliding event-time windows, driven by the stream watermark.
+    """One customer's facts in one sliding event-time window, driven by the stream watermark.
 
-    Each fact is buffered in every window that holds it. When the watermark
-    passes a window's end, the window fires: its first ``limit`` facts in the
-    chosen order are accepted, the rest discarded. A fact reaching a fired
-    window within the allowed lateness re-fires the whole window (firing 1, 2,
-    ...). A window is forgotten once the watermark passes its end plus the
-    lateness; a fact all of whose windows are forgotten is emitted once with
-    route 'late' and no window.
+    Windows decide independently, so each has a key of its own: a customer's
+    windows run in parallel and only windows that are due or get a fact are read.
+    When the watermark passes the window's end, the window fires: its first
+    ``limit`` facts in the chosen order are accepted, the rest discarded. A fact
+    that arrives within the allowed lateness fires the whole window again (firing 1,
+    2, ...). Beyond that the window is forgotten; a fact whose last window is
+    forgotten is emitted once with route 'late' and no window.
 
-    Due windows are fired before a micro-batch's rows are applied, so a late
+    A due window fires before a micro-batch's rows are applied, so a late
     fact never slips into a first firing.
     """
 
-    def __init__(self, size_ms: int, slide_ms: int, limit: int, lateness_ms: int, order: str = "arrival"):
-        self.size_ms, self.slide_ms, self.limit, self.lateness_ms = size_ms, slide_ms, limit, lateness_ms
-        self.order = order
+    def __init__(self, size_ms: int, limit: int, lateness_ms: int, order: str = "arrival"):
+        self.size_ms, self.limit, self.lateness_ms, self.order = size_ms, limit, lateness_ms, order
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.pairs = handle.getListState("pairs", _PAIR_STATE)
-        self.fired = handle.getMapState("fired", "window_start_ms long", "firings int")
-
-    def _windows(self, ts_ms: int):
-        start = ts_ms - ts_ms % self.slide_ms
-        out = []
-        while start > ts_ms - self.size_ms:
-            out.append((start, start + self.size_ms))
-            start -= self.slide_ms
-        return sorted(out)
-
-    def _key(self, p):
-        return (p[4], p[3]) if self.order == "event_time" else (p[3],)
-
-    def _emit(self, customer, members, firing, fired_at_ms):
-        import datetime as dt
-
-        fired_at = dt.datetime.fromtimestamp(fired_at_ms / 1000, dt.timezone.utc)
-        for rank, p in enumerate(sorted(members, key=self._key), 1):
-            yield Row(ref=p[2], customer_number=customer, seq=p[3], event_ts=_instant(p[5]),
-                      window_start=_ts(p[0]), window_end=_ts(p[1]), firing=firing, rank=rank,
-                      route="accepted" if rank <= self.limit else "discarded", fired_at=fired_at)
-
-    def _fire_due(self, customer, pairs, watermark_ms):
-        """First firings of windows whose end the watermark has passed; drops expired windows."""
-        by_window = {}
-        for p in pairs:
-            by_window.setdefault(p[0], []).append(p)
-        kept = []
-        for start, members in sorted(by_window.items()):
-            end = members[0][1]
-            fired = self.fired.getValue((start,))[0] if self.fired.containsKey((start,)) else None
-            if fired is None and end <= watermark_ms:
-                yield from self._emit(customer, members, 0, end)
-                self.fired.updateValue((start,), (0,))
-                fired = 0
-            if watermark_ms >= end + self.lateness_ms:
-                if fired is not None:
-                    self.fired.removeKey((start,))
-                continue
-            kept.extend(members)
-        self._pending = kept
+        self.facts = handle.getListState("facts", "ref string, seq long, event_us long")
+        self.firings = handle.getValueState("firings", "n int")
+
+    def _stored(self):
+        facts = [tuple(f) for f in self.facts.get()] if self.facts.exists() else []
+        return facts, self.firings.get()[0] if self.firings.exists() else 0
+
+    def _fire(self, customer, start_ms, facts, firing, fired_at_ms):
+        in_order = sorted(facts, key=lambda f: (f[2], f[1]) if self.order == "event_time" else f[1])
+        for rank, (ref, seq, event_us) in enumerate(in_order, 1):
+            yield Row(ref=ref, customer_number=customer, seq=seq, event_ts=_instant(event_us), window_start=_ts(start_ms),
+                      window_end=_ts(start_ms + self.size_ms), firing=firing, rank=rank,
+                      route="accepted" if rank <= self.limit else "discarded", fired_at=_ts(fired_at_ms))
 
     def handleInputRows(self, key, rows, timerValues):
-        (customer,) = key
-        watermark_ms = timerValues.getCurrentWatermarkInMs()
-        pairs = [tuple(p) for p in self.pairs.get()] if self.pairs.exists() else []
-        yield from self._fire_due(customer, pairs, watermark_ms)
-        pairs = self._pending
-        for r in sorted(rows, key=lambda r: r["seq"]):
-            ts_ms = int(r["event_ts"].timestamp() * 1000)
-            placed = False
-            for start, end in self._windows(ts_ms):
-                if watermark_ms >= end + self.lateness_ms:
-                    continue
-                placed = True
-                p = (start, end, r["ref"], r["seq"], ts_ms, round(r["event_ts"].timestamp() * 1_000_000))
-                pairs.append(p)
-                if end <= watermark_ms:
-                    firing = (self.fired.getValue((start,))[0] if self.fired.containsKey((start,)) else -1) + 1
-                    self.fired.updateValue((start,), (firing,))
-                    members = [q for q in pairs if q[0] == start]
-                    yield from self._emit(customer, members, firing, watermark_ms)
-                else:
-                    self.handle.registerTimer(end)
-                self.handle.registerTimer(end + self.lateness_ms)
-            if not placed:
-                yield Row(ref=r["ref"], customer_number=customer, seq=r["seq"], event_ts=r["event_ts"],
-                          window_start=None, window_end=None, firing=None, rank=None, route="late",
-                          fired_at=None)
-        if pairs:
-            self.pairs.put(pairs)
+        customer, start_ms = key
+        end, watermark = start_ms + self.size_ms, timerValues.getCurrentWatermarkInMs()
+        rows = sorted(rows, key=lambda r: r["seq"])
+        if watermark >= end + self.lateness_ms:
+            for r in rows:
+                if r["last_window"]:
+                    yield Row(ref=r["ref"], customer_number=customer, seq=r["seq"], event_ts=_instant(r["event_us"]),
+                              window_start=None, window_end=None, firing=None, rank=None, route="late", fired_at=None)
+            return
+        new = [(r["ref"], r["seq"], r["event_us"]) for r in rows]
+        if watermark >= end:
+            facts, firings = self._stored()
+            if facts and not firings:
+                yield from self._fire(customer, start_ms, facts, 0, end)
+                firings = 1
+            for fact in new:
+                facts.append(fact)
+                yield from self._fire(customer, start_ms, facts, firings, watermark)
+                firings += 1
+            self.firings.update((firings,))
         else:
-            self.pairs.clear()
+            self.handle.registerTimer(end)
+        self.handle.registerTimer(end + self.lateness_ms)
+        self.facts.appendList(new)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        (customer,) = key
-        watermark_ms = timerValues.getCurrentWatermarkInMs()
-        pairs = [tuple(p) for p in self.pairs.get()] if self.pairs.exists() else []
-        yield from self._fire_due(customer, pairs, watermark_ms)
-        if self._pending:
-            self.pairs.put(self._pending)
-        else:
-            self.pairs.clear()
+        customer, start_ms = key
+        end, watermark = start_ms + self.size_ms, timerValues.getCurrentWatermarkInMs()
+        facts, firings = self._stored()
+        if facts and not firings:
+            yield from self._fire(customer, start_ms, facts, 0, end)
+            self.firings.update((1,))
+        if watermark >= end + self.lateness_ms:
+            self.facts.clear()
+            self.firings.clear()
 
     def close(self) -> None:
         pass
@@ -303,3 +266,77 @@ class AllAddressFactProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+# Steps of the fact documents: ``part`` is the JSON text that a row adds to a document, ``position`` its place in arrival order.
+DOCUMENT_PART_SCHEMA = ("entity string, customer_number bigint, ref string, position string, event_ts timestamp, part string")
+FACT_DOCUMENT_SCHEMA = "ref string, customer_number bigint, seq bigint, event_ts timestamp, json string"
+
+
+class AddressDocumentProcessor(StatefulProcessor):
+    """Addresses with the phones that the join holds (see ``AddressPhoneProcessor``), as JSON.
+
+    Keys are ('address', address id) and ('customer', customer number). Customer
+    rows pass unchanged, so that one pass over the messages feeds both joins.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.phones = handle.getListState("phones", "part string")
+        self.address = handle.getValueState("address", "part string, owner bigint")
+        self.held = handle.getValueState("held", "n int")
+
+    def handleInputRows(self, key, rows, timerValues):
+        if key[0] == "customer":
+            for r in rows:
+                yield Row(entity="customer", customer_number=r["customer_number"], ref=r["ref"], position=r["position"],
+                          event_ts=r["event_ts"], part=r["part"])
+            return
+        phones = [p[0] for p in self.phones.get()] if self.phones.exists() else []
+        known = len(phones)
+        address = self.address.get() if self.address.exists() else None
+        held = self.held.get()[0] if self.held.exists() else 0
+        for r in sorted(rows, key=lambda r: r["position"]):
+            if r["entity"] == "address":
+                address = (r["part"], r["customer_number"])
+            else:
+                phones.append(r["part"])
+                if address is None:
+                    continue
+                held = len(phones)
+            yield Row(entity="address", customer_number=address[1], ref=r["ref"], position=r["position"], event_ts=r["event_ts"],
+                      part='{"addressRecord":%s,"phoneList":[%s]}' % (address[0], ",".join(phones[:held])))
+        if phones[known:]:
+            self.phones.appendList([(p,) for p in phones[known:]])
+        if address is not None:
+            self.address.update((address[0], address[1]))
+        self.held.update((held,))
+
+    def close(self) -> None:
+        pass
+
+
+class FactDocumentProcessor(StatefulProcessor):
+    """Inner latest-value join of customers with their addresses; numbers a customer's facts from 1 in arrival order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.sides = handle.getMapState("sides", "entity string", "part string")
+        self.facts = handle.getValueState("facts", "n long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        (customer_number,) = key
+        sides = {k[0]: v[0] for k, v in self.sides.iterator()}
+        n = self.facts.get()[0] if self.facts.exists() else 0
+        changed = set()
+        for r in sorted(rows, key=lambda r: r["position"]):
+            sides[r["entity"]] = r["part"]
+            changed.add(r["entity"])
+            if len(sides) == 2:
+                n += 1
+                yield Row(ref=r["ref"], customer_number=customer_number, seq=n, event_ts=r["event_ts"],
+                          json='{"customer":%s,"addresses":[%s]}' % (sides["customer"], sides["address"]))
+        for side in changed:
+            self.sides.updateValue((side,), (sides[side],))
+        self.facts.update((n,))
+
+    def close(self) -> None:
+        pass
