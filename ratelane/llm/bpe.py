@@ -40,9 +40,7 @@ from ratelane.llm.tables import packed, unpacked
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words of the lexicon. The rest is merged, and remembered by each process up to so many words.
 LEXICON_WORDS = 1 << 18
-REMEMBERED = 1 << 18
-# Bytes of text that are split into words at once.
-BLOCK_BYTES = 1 << 21
+REMEMBERED = 1 << 16
 LONG_WORD = 256
 NO_RULE = (1 << 62, 0)
 WORD_END = "</w>"
@@ -172,10 +170,10 @@ class Splitter:
         after = np.concatenate([quotes[short] + 2, quotes[long] + 3])
         begins[after[kinds[after] == LETTER]] = True
         cuts = np.flatnonzero(begins | (kinds == SPACE))
-        wide = np.ones(len(chars), np.int64)
+        wide = np.ones(len(chars), np.uint8)
         for limit in (0x80, 0x800, 0x10000):
             wide += chars >= limit
-        offsets = np.append(0, np.cumsum(wide))
+        offsets = np.append(0, np.cumsum(wide, dtype=np.int64))
         bounds = np.append(offsets[cuts], offsets[-1])
         spans = pa.Array.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(bounds), pa.py_buffer(whole.encode())])
         ends = np.cumsum([len(t) + 1 for t in texts])
@@ -184,7 +182,7 @@ class Splitter:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    for batch, _ in tb.blocks(batches, "text", BLOCK_BYTES):
+    for batch, _ in tb.blocks(batches, "text"):
         yield batch, [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
 
 
@@ -292,7 +290,7 @@ def _encode(rules, name: str, lengths: list[int]):
 def _decode(rules):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = rules.value.names
-        for batch in batches:
+        for batch, _ in tb.blocks(batches, "ids"):
             out = [b" ".join(filter(None, map(names.get, np.frombuffer(ids or b"", "<u4").tolist()))).decode()
                    for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.string())], names=["row", "decoded"])
