@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 
 from ratelane.llm import textblocks as tb
 from ratelane.llm.lexicon import Lexicon, compiled
-from ratelane.llm.tables import packed, unpacked
+from ratelane.llm.tables import packed, saved, unpacked
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words of the lexicon. The rest is merged, and remembered by each process up to so many words.
@@ -214,11 +214,14 @@ class Encoder:
     """A corpus's lexicon and a tokenizer's rules, ready to be used by tasks."""
 
     def __init__(self, texts: DataFrame, tokenizer: str, words: int = LEXICON_WORDS):
-        """Compile the ``words`` most frequent words of the column ``text``; of equally frequent ones the first by bytes."""
+        """Compile the most frequent words of the column ``text``, ``words`` at most; equally frequent ones go in or stay out together."""
         context = texts.sparkSession.sparkContext
         self.rules = context.broadcast(Rules(tokenizer))
-        counts = texts.select("text").mapInArrow(_count(self.rules), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        chosen = counts.orderBy(F.desc("n"), "word").limit(words).select("word")
+        counts = saved(texts.select("text").mapInArrow(_count(self.rules), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+        # One row for each distinct frequency tells the least one that still fits.
+        ranked = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("upto", F.expr("sum(words) over (order by n desc)"))
+        least = ranked.filter(F.col("upto") <= words).agg(F.min("n")).first()[0]
+        chosen = counts.filter(F.col("n") >= F.lit(least)).select("word")
         entries = sorted((bytes(r["word"]), r["ids"]) for r in chosen.mapInArrow(_merge(self.rules), "word binary, ids array<int>").collect())
         self.name = f"lexicon-{uuid.uuid4().hex}"
         path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), self.name)
