@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 # Default chunk width in arrival positions: a window task holds at most this many rows.
 DEFAULT_CHUNK = 1 << 22
+# Chunks under one branch of the tree that adds up chunk counts.
+FANOUT = 4096
 
 
 def dense_positions(df: DataFrame, order: Sequence[str], chunk_col: Column, name: str = "seq",
@@ -58,16 +60,33 @@ def dense_positions(df: DataFrame, order: Sequence[str], chunk_col: Column, name
     staged = distinct(df).withColumn("_local", F.row_number().over(w))
     source = distinct(counts_from.select(*order)) if counts_from is not None else staged
     counts = source.groupBy(sub).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per chunk present in the data.
-    before = Window.orderBy(sub).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(sub, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     return (
-        staged.join(offsets, sub)
+        staged.join(sums_before(counts, sub), sub)
         .withColumn(name, (F.col("_base") + F.col("_local")).cast("long"))
         .drop(sub, "_local", "_base")
     )
 
 
+def sums_before(counts: DataFrame, chunk: str) -> DataFrame:
+    """``chunk`` and ``_base``, the sum of ``_n`` over all smaller chunks (integers, one row each).
+
+    A tree of sums: chunks within a branch of FANOUT, branches within a limb of FANOUT, then
+    limbs. Only limbs, each of FANOUT * FANOUT chunks, share one window.
+    """
+    branch, limb = F.floor(F.col(chunk) / FANOUT).alias("_branch"), F.floor(F.col("_branch") / FANOUT).alias("_limb")
+    branches = counts.groupBy(branch).agg(F.sum("_n").alias("_n")).select("*", limb)
+    limbs = branches.groupBy("_limb").agg(F.sum("_n").alias("_n"))
+
+    def earlier(within: list[str], order: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(window), F.lit(0))
+
+    limbs = limbs.select("_limb", earlier([], "_limb").alias("_of_limbs"))
+    branches = branches.select("_branch", "_limb", earlier(["_limb"], "_branch").alias("_of_branches")).join(limbs, "_limb")
+    return counts.select(chunk, "_n", branch).select(chunk, "_branch", earlier(["_branch"], chunk).alias("_of_chunks")).join(
+        branches, "_branch").select(chunk, (F.col("_of_chunks") + F.col("_of_branches") + F.col("_of_limbs")).alias("_base"))
+
+
 def chunk_of(order_col: str, chunk: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(chunk)).cast("long")
 

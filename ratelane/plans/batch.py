@@ -20,6 +20,7 @@ from ratelane.operators.limit import LimiterParams
 from ratelane.operators.payload import fact_documents
 from ratelane.plans.changes import ChangeLog
 from ratelane.session import materialize, scratch_folder
+from ratelane.sources.outputs import Output
 
 
 def _log(spark: SparkSession, base: str) -> ChangeLog:
@@ -234,20 +235,17 @@ def enrich_and_limit(spark: SparkSession, base: str, params: LimiterParams = Lim
     return result
 
 
-def write_routes(spark: SparkSession, base: str, out: str, params: LimiterParams = LimiterParams(),
+def write_routes(spark: SparkSession, base: str, accepted: Output, discarded: Output, params: LimiterParams = LimiterParams(),
                  quarantine: str | None = None) -> DataFrame:
-    """Write accepted rows to ``out``/accepted and discarded rows to ``out``/discarded.
+    """Send accepted and discarded fact documents to their outputs as value-only messages.
 
-    Each output gets value-only messages (key null, value the fact document).
-    The limiter runs once: its output is materialized and both writes read it.
-    Writes replace the output folders, so re-running does not repeat rows.
-    Returns the number of messages per route.
+    The limiter runs once: its rows are materialized and both outputs read them.
+    Files are replaced, so running again does not repeat rows. Returns the number
+    of messages per route.
     """
     rows = materialize(enrich_and_limit(spark, base, params, quarantine))
-    for r in ("accepted", "discarded"):
-        (rows.filter(F.col("route") == r)
-         .select(F.lit(None).cast("binary").alias("key"), F.col("payload").alias("value"))
-         .write.mode("overwrite").parquet(f"{out}/{r}"))
+    for route, output in (("accepted", accepted), ("discarded", discarded)):
+        output.write(rows.filter(F.col("route") == route), "payload")
     counts = rows.groupBy("route").agg(F.count(F.lit(1)).alias("messages"))
     routes = spark.createDataFrame([("accepted",), ("discarded",)], "route string")
     return routes.join(counts, "route", "left").select("route", F.coalesce("messages", F.lit(0)).alias("messages"))
@@ -263,7 +261,7 @@ def enrich_and_limit_quarantined(spark: SparkSession, base: str,
 def write_routes_to_scratch(spark: SparkSession, base: str, params: LimiterParams = LimiterParams()) -> DataFrame:
     """``write_routes`` into new job-owned folders, rejected messages quarantined."""
     out = scratch_folder(spark, "routes")
-    return write_routes(spark, base, out, params, quarantine=f"{out}/quarantine")
+    return write_routes(spark, base, Output(f"{out}/accepted"), Output(f"{out}/discarded"), params, quarantine=f"{out}/quarantine")
 
 
 def publish_changes(spark: SparkSession, base: str, topic: str = "cdc-customer-01",

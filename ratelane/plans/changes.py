@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratelane.functions.codec import decoded_select, inspect_changes
 from ratelane.functions.schemas import FIELDS
 from ratelane.session import apply_job_conf, materialize
-from ratelane.sources.topics import messages_text, order_changes, read_archives, read_changes
+from ratelane.sources.topics import SLICE_MS, messages_text, order_changes, read_archives, read_changes
 
 # Columns of the decoded change rows of each entity (besides the image fields).
 _HEAD = ("ref", "seq", "event_ts")
@@ -23,12 +23,12 @@ class ChangeLog:
     limiter and report reads it instead of re-parsing the topic archives.
     """
 
-    def __init__(self, spark: SparkSession, base: str, slice_seconds: int = 1,
+    def __init__(self, spark: SparkSession, base: str, slice_ms: int = SLICE_MS,
                  materialized: bool = True):
         apply_job_conf(spark)
         self.spark = spark
         self.base = base
-        self.slice_seconds = slice_seconds
+        self.slice_ms = slice_ms
         self.materialized = materialized
         # Derived tables a job may materialize once and share between its steps.
         self.facts: DataFrame | None = None
@@ -41,12 +41,12 @@ class ChangeLog:
         fields cross the shuffle that puts messages in arrival order.
         """
         raw = read_archives(self.spark, self.base)
-        log = order_changes(inspect_changes(messages_text(raw)).drop("value"), self.slice_seconds, keys=raw)
+        log = order_changes(inspect_changes(messages_text(raw)).drop("value"), self.slice_ms, keys=raw)
         return materialize(log) if self.materialized else log
 
     def messages(self) -> DataFrame:
         """All distinct messages, valid or not, with their text bodies."""
-        return read_changes(self.spark, self.base, self.slice_seconds).select(
+        return read_changes(self.spark, self.base, self.slice_ms).select(
             "ref", "topic", "partition", "offset", "value", "event_ts", "ingested_at", "seq")
 
     def arrivals(self) -> DataFrame:
@@ -58,7 +58,7 @@ class ChangeLog:
         cols = ("ref", "topic", "partition", "offset", "event_ts", "ingested_at", "seq")
         if self.materialized:
             return self.log.select(*cols)
-        return read_changes(self.spark, self.base, self.slice_seconds).select(*cols)
+        return read_changes(self.spark, self.base, self.slice_ms).select(*cols)
 
     def rejected(self) -> DataFrame:
         return self.log.filter(F.col("reason").isNotNull()).select(

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ratelane.functions.schemas import ENTITIES, ENTITY_RANK, MESSAGE_SCHEMA
 from ratelane.operators.ordering import dense_positions
 
+# Arrival time that one task numbers; a second's burst is spread over many.
+SLICE_MS = 10
 ARRIVAL_ORDER = ("ingested_at", "entity_rank", "partition", "offset")
 
 
@@ -58,26 +60,26 @@ def messages_text(raw: DataFrame) -> DataFrame:
     )
 
 
-def order_changes(messages: DataFrame, slice_seconds: int = 1, keys: DataFrame | None = None) -> DataFrame:
+def order_changes(messages: DataFrame, slice_ms: int = SLICE_MS, keys: DataFrame | None = None) -> DataFrame:
     """Drop archive copies and attach the dense arrival position ``seq``.
 
-    Messages are numbered within slices of ``slice_seconds`` of arrival time;
+    Messages are numbered within slices of ``slice_ms`` milliseconds of arrival time;
     copies of a message share its arrival time and are adjacent in arrival
     order, so they are removed in the same pass. ``keys`` may give the same
     messages with only their arrival columns, to count slices cheaply.
     """
-    chunk = F.floor(F.unix_micros("ingested_at") / F.lit(slice_seconds * 1_000_000)).cast("long")
+    chunk = F.floor(F.unix_micros("ingested_at") / F.lit(slice_ms * 1000)).cast("long")
     return dense_positions(messages, ARRIVAL_ORDER, chunk, "seq",
                            distinct_on=("entity_rank", "partition", "offset"), counts_from=keys)
 
 
-def read_changes(spark: SparkSession, base: str, slice_seconds: int = 1) -> DataFrame:
+def read_changes(spark: SparkSession, base: str, slice_ms: int = SLICE_MS) -> DataFrame:
     """The arrival-ordered message log of the three topics under ``base``.
 
     Columns: ref, entity, entity_rank, topic, partition, offset, value,
     event_ts, ingested_at, seq.
     """
-    return order_changes(messages_text(read_archives(spark, base)), slice_seconds)
+    return order_changes(messages_text(read_archives(spark, base)), slice_ms)
 
 
 def read_backlog(spark: SparkSession, base: str) -> DataFrame:
