@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from ratelane.llm import textblocks as tb
-from ratelane.llm.tables import saved
+from ratelane.llm.tables import packed, saved, unpacked
 
 WINDOW = 10
 SHINGLE = 3
@@ -167,7 +167,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a window of a benchmark item."""
-    return contamination(docs, benchmark, docs.columns).filter(F.size("hits") == 0).select(*docs.columns)
+    found = contamination(packed(docs, text=F.col("text")), benchmark, ["row"])
+    return unpacked(found.filter(F.size("hits") == 0), docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ratelane.llm import textblocks as tb
 from ratelane.llm.labelled import held_out, training_rows
+from ratelane.llm.tables import packed, unpacked
 
 TRAIN_ROWS = 4000
 TRAIN_CHARS = 4000
@@ -101,11 +102,12 @@ def _identify(model, passed: list[str]):
 
 def identify(docs: DataFrame, rows: list[tuple[str, str]], text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``ambiguous`` (replaced if present); ``rows`` are labelled texts."""
-    docs = docs.drop("lang_pred", "score", "ambiguous")
     model = docs.sparkSession.sparkContext.broadcast(Codebook(rows))
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.withColumn("_text", F.col(text)).mapInArrow(_identify(model, docs.columns), schema).withColumn(
+    texts = packed(docs, _text=F.col(text))
+    schema = StructType([texts.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    found = texts.mapInArrow(_identify(model, ["row"]), schema).withColumn(
         "ambiguous", (F.col("lang_pred") != "und") & (F.col("score") < CLEAR))
+    return unpacked(found, docs.columns, "lang_pred", "score", "ambiguous")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             end = m.end()
             found.append(("email", start, end))
         after, at = at + 1, text.find("@", at + 1)
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(d := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(d):
             found.append(("card", *m.span()))
