@@ -40,7 +40,7 @@ def gram_counts(block: tb.Block) -> np.ndarray:
     low[(low >= 48) & (low < 58)] = 0
     out = np.zeros((block.rows, 1 << BITS), np.float32)
     tb.add_gram_shares(out, low, block.offsets, 4, BITS)
-    return np.sqrt(out)
+    return np.sqrt(out, out=out)
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -63,8 +63,10 @@ class Codebook:
         if not self.languages:
             return
         self.code = codewords(len(self.languages))
-        x = np.concatenate([gram_counts(tb.Block(pa.array([t for t, _ in rows[i: i + 500]], pa.string())))
-                            for i in range(0, len(rows), 500)])
+        # Filled in place: the driver holds these features once.
+        x = np.empty((len(rows), 1 << BITS), np.float32)
+        for i in range(0, len(rows), 100):
+            x[i: i + 100] = gram_counts(tb.Block(pa.array([t for t, _ in rows[i: i + 100]], pa.string())))
         y = self.code[np.searchsorted(self.languages, [label for _, label in rows])]
         counts = np.bincount(np.searchsorted(self.languages, [label for _, label in rows]))
         weight = (len(rows) / len(counts) / counts)[np.searchsorted(self.languages, [label for _, label in rows])][:, None]
