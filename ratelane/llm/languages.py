@@ -6,9 +6,8 @@ the language whose codeword has the lowest logistic loss wins, so that single
 wrong bits are corrected. ``score`` is the winner's share of exp(-loss);
 ``ambiguous`` marks texts whose score is below ``CLEAR``.
 
-The classifiers learn from at most ``TRAIN_ROWS`` labelled rows, those with the
-smallest hash of their id, and from the first ``TRAIN_CHARS`` characters of each; every
-text is classified whole. Texts without a letter, and null texts, are ``und``
+The classifiers learn from a bounded sample of whole labelled texts
+(``labelled.training_rows``); every text is classified whole. Texts without a letter, and null texts, are ``und``
 with score 0. With no labelled row at all every text is ``und``.
 """
 
@@ -23,11 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ratelane.llm import textblocks as tb
-from ratelane.llm.labelled import held_out, training_rows
+from ratelane.llm.labelled import held_out, text_blocks, training_rows
 from ratelane.llm.tables import packed, unpacked
 
-TRAIN_ROWS = 4000
-TRAIN_CHARS = 4000
 BITS = 13
 CODE_LENGTH = 15
 CLEAR = 0.5
@@ -65,8 +62,12 @@ class Codebook:
         self.code = codewords(len(self.languages))
         # Filled in place: the driver holds these features once.
         x = np.empty((len(rows), 1 << BITS), np.float32)
-        for i in range(0, len(rows), 100):
-            x[i: i + 100] = gram_counts(tb.Block(pa.array([t for t, _ in rows[i: i + 100]], pa.string())))
+        done = 0
+        for block in text_blocks(rows):
+            for i in range(0, block.rows, 100):
+                part = block.part(i, i + 100)
+                x[done: done + part.rows] = gram_counts(part)
+                done += part.rows
         y = self.code[np.searchsorted(self.languages, [label for _, label in rows])]
         counts = np.bincount(np.searchsorted(self.languages, [label for _, label in rows]))
         weight = (len(rows) / len(counts) / counts)[np.searchsorted(self.languages, [label for _, label in rows])][:, None]
@@ -115,6 +116,6 @@ def identify(docs: DataFrame, rows: list[tuple[str, str]], text: str = "text") -
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document; a fifth of the documents is never learned from."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    rows = training_rows(docs, docs.filter(~held_out("doc_id", 5, 0)), "lang", TRAIN_ROWS, TRAIN_CHARS)
+    rows = training_rows(docs, docs.filter(~held_out("doc_id", 5, 0)), "lang")
     found = identify(docs.select("doc_id", "text"), rows)
     return found.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "lang_pred", "score", "ambiguous")

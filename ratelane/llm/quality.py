@@ -6,8 +6,8 @@ softmax layer on the average gives the class. Vectors and layer are learned
 together by stochastic gradient descent. Words keep their case and punctuation,
 which tell junk from prose.
 
-At most ``TRAIN_ROWS`` labelled rows and ``TRAIN_CHARS`` characters of each are
-learned from; every text is scored whole. Null and empty texts count as one
+A bounded sample of whole labelled texts is learned from
+(``labelled.training_rows``); every text is scored whole. Null and empty texts count as one
 text without words. Without labelled rows every score is 0.5.
 """
 
@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ratelane.llm import textblocks as tb
-from ratelane.llm.labelled import held_out, training_rows
+from ratelane.llm.labelled import held_out, text_blocks, training_rows
+from ratelane.llm.tables import packed, unpacked
 
-TRAIN_ROWS = 4000
-TRAIN_CHARS = 4000
 BITS = 12
 SIZE = 16
 GOOD = 0.7
@@ -55,8 +54,7 @@ class Embeddings:
         self.fitted = bool(rows)
         if not rows:
             return
-        x = np.concatenate([features(tb.Block(pa.array([t for t, _ in rows[i: i + 200]], pa.string())))
-                            for i in range(0, len(rows), 200)])
+        x = np.concatenate([features(block.part(i, i + 200)) for block in text_blocks(rows) for i in range(0, block.rows, 200)])
         y = np.eye(2, dtype=np.float32)[np.array([int(bool(label)) for _, label in rows])]
         self.vectors = random.normal(0, 0.1, (x.shape[1], SIZE)).astype(np.float32)
         self.layer, self.bias = random.normal(0, 0.1, (SIZE, 2)).astype(np.float32), np.zeros(2, np.float32)
@@ -89,17 +87,17 @@ def _score(model, passed: list[str]):
 
 
 def score_quality(docs: DataFrame, rows: list[tuple[str, int]], text: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability of good quality; ``rows`` are labelled texts."""
-    docs = docs.drop("score")
+    """``docs`` with ``score``, the probability of good quality (replaced if present); ``rows`` are labelled texts."""
     model = docs.sparkSession.sparkContext.broadcast(Embeddings(rows))
-    schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
-    return docs.withColumn("_text", F.col(text)).mapInArrow(_score(model, docs.columns), schema)
+    texts = packed(docs, _text=F.col(text))
+    schema = StructType([texts.schema["row"], StructField("score", DoubleType())])
+    return unpacked(texts.mapInArrow(_score(model, ["row"]), schema), docs.columns, "score")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document; a quarter of the documents is never learned from."""
     docs, labels = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rows = training_rows(docs, labels.filter(~held_out("doc_id", 4, 2)), "quality", TRAIN_ROWS, TRAIN_CHARS)
+    rows = training_rows(docs, labels.filter(~held_out("doc_id", 4, 2)), "quality")
     found = score_quality(docs.select("doc_id", "text"), rows)
     return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
                         (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -46,6 +46,13 @@ class Block:
         self.offsets = bounds - bounds[0]
         self.rows = len(texts)
 
+    def part(self, start: int, stop: int) -> Block:
+        """Rows ``start`` to ``stop``, which may lie beyond the last, over the same bytes."""
+        out, stop = Block.__new__(Block), min(stop, self.rows)
+        out.data = self.data[self.offsets[start]: self.offsets[stop]]
+        out.offsets, out.rows = self.offsets[start: stop + 1] - self.offsets[start], stop - start
+        return out
+
     def text(self, row: int) -> bytes:
         return self.data[self.offsets[row]: self.offsets[row + 1]].tobytes()
 

@@ -9,8 +9,9 @@ marginal probability. A document's score is a logistic function of the largest
 marginal and of the sum of those from 0.5 on, fitted on the same rows; smaller
 ones don't add up, so that a text isn't toxic for being long.
 
-At most ``TRAIN_ROWS`` labelled rows and ``TRAIN_CHARS`` characters of each are
-learned from; every text is tagged whole, in stretches of ``STRETCH`` words.
+A bounded sample of whole labelled texts is learned from
+(``labelled.training_rows``); every text is tagged whole, in stretches of
+``STRETCH`` words.
 Null and empty texts have no toxic words and get the score of such a text.
 Without labelled rows of both kinds every score is 0.
 """
@@ -25,10 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, ArrayType, IntegerType
 
 from ratelane.llm import textblocks as tb
-from ratelane.llm.labelled import held_out, training_rows
+from ratelane.llm.labelled import held_out, text_blocks, training_rows
+from ratelane.llm.tables import packed, unpacked
 
-TRAIN_ROWS = 4000
-TRAIN_CHARS = 6000
 STRETCH = 64
 SLOTS = 20
 SHARE = 0.9
@@ -42,16 +42,17 @@ def word_features(words: tb.Words) -> list[np.ndarray]:
     """Slots of each word's features, one array for each kind."""
     sums = tb.running_sums(words.low)
     hashes = [words.hashes] + [tb.span_hashes(words.low, words.starts, np.minimum(words.ends, words.starts + n), sums) for n in PREFIXES]
-    return [(h + np.uint64(i)) >> np.uint64(64 - SLOTS) for i, h in enumerate(hashes)]
+    return [((h + np.uint64(i)) >> np.uint64(64 - SLOTS)).astype(np.int32) for i, h in enumerate(hashes)]
 
 
 class Chains:
-    """Words of a block in rows of ``STRETCH``; stretches don't cross documents."""
+    """Words in rows of ``STRETCH``, given the number of words of each document; stretches don't cross documents."""
 
-    def __init__(self, words: tb.Words):
-        counts = np.diff(words.first)
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts
+        self.row = np.repeat(np.arange(len(counts)), counts)
         stretches = -(-counts // STRETCH)
-        place = np.arange(counts.sum()) - np.repeat(words.first[:-1], counts)
+        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         self.chain = np.repeat(np.cumsum(stretches) - stretches, counts) + place // STRETCH
         self.place = place % STRETCH
         self.count = int(stretches.sum())
@@ -87,11 +88,11 @@ class Tagger:
         self.fitted = toxic.any() and not toxic.all()
         if not self.fitted:
             return
-        words = tb.Words(tb.Block(pa.array([t for t, _ in rows], pa.string())), tb.ALNUM_WORDS)
-        features, row = word_features(words), words.rows()
-        labels = self._labels(features, row, toxic)
-        self._fit(features, labels, Chains(words))
-        self.document = self._calibrate(self.summary(self.tag(words)[0], words), toxic)
+        parts = [(word_features(words), np.diff(words.first)) for words in (tb.Words(b, tb.ALNUM_WORDS) for b in text_blocks(rows))]
+        features = [np.concatenate(kind) for kind in zip(*(slots for slots, _ in parts))]
+        chains = Chains(np.concatenate([counts for _, counts in parts]))
+        self._fit(features, self._labels(features, chains.row, toxic), chains)
+        self.document = self._calibrate(self.summary(self.tag(features, chains), chains), toxic)
 
     @staticmethod
     def _labels(features: list[np.ndarray], row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -127,17 +128,16 @@ class Tagger:
             total += self.weights[slots]
         return np.exp(np.clip(total, -30, 30))
 
-    def tag(self, words: tb.Words) -> tuple[np.ndarray, Chains]:
-        chains = Chains(words)
-        return chains.marginals(self.odds(word_features(words)), self.move)[0], chains
+    def tag(self, features: list[np.ndarray], chains: Chains) -> np.ndarray:
+        return chains.marginals(self.odds(features), self.move)[0]
 
     @staticmethod
-    def summary(p: np.ndarray, words: tb.Words) -> np.ndarray:
+    def summary(p: np.ndarray, chains: Chains) -> np.ndarray:
         """Per document: 1, the sum of marginals from 0.5 on (3 say all) and the largest marginal."""
-        rows = len(words.first) - 1
+        rows = len(chains.counts)
         most = np.zeros(rows)
-        np.maximum.at(most, words.rows(), p)
-        return np.stack([np.ones(rows), np.minimum(np.bincount(words.rows(), p * (p >= 0.5), rows), 3), most], 1)
+        np.maximum.at(most, chains.row, p)
+        return np.stack([np.ones(rows), np.minimum(np.bincount(chains.row, p * (p >= 0.5), rows), 3), most], 1)
 
     @staticmethod
     def _calibrate(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -156,33 +156,34 @@ def _tag(model, passed: list[str]):
         tagger = model.value
         for batch, block in tb.blocks(batches, "_text"):
             words = tb.Words(block, tb.ALNUM_WORDS)
-            p, _ = tagger.tag(words)
+            chains = Chains(np.diff(words.first))
+            p = tagger.tag(word_features(words), chains)
             spans: list[list] = [[] for _ in range(block.rows)]
-            bad, row_of = np.flatnonzero(p >= 0.5), words.rows()
+            bad, row_of = np.flatnonzero(p >= 0.5), chains.row
             if len(bad):
                 chars = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
                 for run_ in np.split(bad, np.flatnonzero((np.diff(bad) > 1) | (np.diff(row_of[bad]) > 0)) + 1):
                     row, zero = row_of[run_[0]], chars[block.offsets[row_of[run_[0]]]]
                     spans[row].append({"start": chars[words.starts[run_[0]]] - zero, "end": chars[words.ends[run_[-1]]] - zero})
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in passed), pa.array(tagger.score(tagger.summary(p, words))),
+                [*(batch.column(c) for c in passed), pa.array(tagger.score(tagger.summary(p, chains))),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 names=[*passed, "score", "toxic_spans"])
     return run
 
 
 def tag_toxicity(docs: DataFrame, rows: list[tuple[str, int]], text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` and ``toxic_spans`` (character offsets, end exclusive); ``rows`` are labelled texts."""
-    docs = docs.drop("score", "toxic_spans")
+    """``docs`` with ``score`` and ``toxic_spans`` (character offsets, end exclusive), replaced if present; ``rows`` are labelled texts."""
     model = docs.sparkSession.sparkContext.broadcast(Tagger(rows))
-    schema = StructType([*docs.schema.fields, StructField("score", DoubleType()), StructField("toxic_spans", SPANS)])
-    return docs.withColumn("_text", F.col(text)).mapInArrow(_tag(model, docs.columns), schema)
+    texts = packed(docs, _text=F.col(text))
+    schema = StructType([texts.schema["row"], StructField("score", DoubleType()), StructField("toxic_spans", SPANS)])
+    return unpacked(texts.mapInArrow(_tag(model, ["row"]), schema), docs.columns, "score", "toxic_spans")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document; a third of the documents is never learned from."""
     docs, labels = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rows = training_rows(docs, labels.filter(~held_out("doc_id", 3, 1)), "toxic", TRAIN_ROWS, TRAIN_CHARS)
+    rows = training_rows(docs, labels.filter(~held_out("doc_id", 3, 1)), "toxic")
     found = tag_toxicity(docs.select("doc_id", "text"), rows)
     return found.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score",
                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "toxic_spans")

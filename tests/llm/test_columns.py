@@ -1,6 +1,6 @@
 """Documents whose other columns have the names that operators use inside. Rows are made up."""
 
-from ratelane.llm import decontaminate, languages, mixing, personal_data
+from ratelane.llm import decontaminate, languages, mixing, personal_data, quality, toxicity
 
 NAMES = ["hits", "items", "share", "total", "nth", "slot", "_text", "row", "part", "key", "number"]
 
@@ -14,6 +14,8 @@ def test_other_columns_pass_unchanged(spark):
     assert clean.columns == docs.columns and sorted(r["doc_id"] for r in clean.collect()) == [0, 2]
     named = languages.identify(docs, [("one two", "en"), ("vier funf", "de")])
     assert sorted(named.select(*docs.columns).collect(), key=lambda r: r["doc_id"]) == rows
+    for found in (personal_data.find_personal_data(docs), quality.score_quality(docs, []), toxicity.tag_toxicity(docs, [])):
+        assert sorted(found.select(*docs.columns).collect(), key=lambda r: r["doc_id"]) == rows
     mixed = mixing.interleave(docs, mixing.root_shares(docs))
     assert mixed.columns == [*(c for c in docs.columns if c != "slot"), "slot", "place", "on_target"]
     assert {(r["hits"], r["share"], r["_text"]) for r in mixed.collect()} == {("hits", "share", "_text")}

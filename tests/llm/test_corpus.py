@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ratelane.llm import (decontaminate, fingerprints, languages, lines, mixing, near_duplicates, personal_data, quality,
+from ratelane.llm import (decontaminate, fingerprints, labelled, languages, lines, mixing, near_duplicates, personal_data, quality,
                           repeats, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, _n string"
@@ -116,6 +116,39 @@ def test_labels_find_numbers_written_in_groups(spark):
     assert found == [[]] * 12 + [[("phone", x)] for x in [*numbers, "555 123 4568"]]
 
 
+def test_learned_values_raise_patterns_that_no_seed_follows(spark):
+    # All tokens and numbers are made up for this test.
+    code = lambda i: hashlib.sha256(str(i).encode()).hexdigest()[:32]
+    texts = [f'{words(i, 6)} token = "{code(i)}" {words(40 + i, 6)}' for i in range(12)]
+    texts += [f"{words(80 + i, 6)} token = badge-{i}77 {words(90 + i, 6)}" for i in range(6)]
+    texts += [f"{words(120 + i, 6)} holder wears badge-{i}77 today" for i in range(6)] + ["the holder wears badge-9911 today", "commit " + code(99)]
+    got = by_id(personal_data.find_personal_data(table(spark, texts)))
+    found = [[(x["kind"], texts[i][x["start"]:x["end"]]) for x in got[i]["learned"]] for i in range(len(texts))]
+    assert found == [[("secret", code(i))] for i in range(12)] + [[("secret", f"badge-{i}77")] for i in range(6)] * 2 + [[("secret", "badge-9911")], []]
+
+
+@pytest.mark.parametrize("text, values", [
+    ("API_KEY=abcd1234efgh5678, next", ["abcd1234efgh5678"]), ('"password": "a1.b2.c3.d4.e5.f6."', ["a1.b2.c3.d4.e5.f6"]),
+    ("token: abcdefghijklmnopqrstuvwxyz", []), ("token = 12345", []), ("token" * 2000, []), ("token=" + "a1." * 9000 + "!", ["a1." * 8999 + "a1"])])
+def test_assigned_secrets(text, values):
+    # All values are made up for this test.
+    assert [text[start:end] for _, start, end in personal_data.secret_spans(text)] == values
+
+
+def test_the_end_of_a_long_text_can_decide_its_label(spark):
+    long = [words(i, 4000, 300) for i in range(40)]
+    rows = [(i, t + (" vile vile vile" if i % 2 else " kind kind kind")) for i, t in enumerate(long)]
+    docs = spark.createDataFrame([*rows, (1, ""), (77, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(None, 1), (77, 1), (3, None)], "doc_id long, toxic int")
+    learned = labelled.training_rows(docs, labels, "toxic")
+    assert learned == [(t, i % 2) for i, t in rows]
+    got = by_id(toxicity.tag_toxicity(table(spark, [long[0] + " vile vile vile", long[1]]), learned))
+    assert got[0]["score"] > 0.7 > 0.3 > got[1]["score"]
+    size = len(rows[0][1])
+    assert 0 < len(labelled.training_rows(docs, labels, "toxic", chars=size * 21)) <= 22
+    assert labelled.training_rows(docs, labels, "toxic", chars=size) == []
+
+
 @pytest.mark.parametrize("text, spans", [
     ("a@b.c@d.e x@y", [("email", 0, 5)]), ("1.2.3.4.5.6.7.8 1.2.3.999", [("ip", 0, 7), ("ip", 8, 15)]),
     ("4111 1111-1111 1111", [("card", 0, 19)]), ("4111111111111112", []), ("+1 (555) 010-9999.", [("phone", 0, 17)])])
