@@ -17,7 +17,7 @@ SIMILAR_PERCENT = 80
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; texts without letters and ambiguous ones go."""
-    rows = training_rows(docs, docs, "lang", languages.TRAIN_ROWS, languages.TRAIN_CHARS)
+    rows = training_rows(docs, docs, "lang")
     found = languages.identify(docs, rows)
     return found.filter((F.col("lang_pred") != "und") & ~F.col("ambiguous")).select(*docs.columns)
 
