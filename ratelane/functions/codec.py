@@ -40,8 +40,12 @@ ALL_FIELDS = tuple(dict.fromkeys(f for e in ENTITIES for f in FIELDS[e]))
 
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _DIGITS = r"^[+-]?[0-9]+\z"
-# A member of the row image up to the number it holds; texts and other members are stepped over whole.
-_IMAGE_NUMBER = r'"after"\s*:\s*\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*?"%s"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+# A member up to the number it holds: of an object in the body, and of the body itself.
+# Texts and other members are stepped over whole.
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r'"%s"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+_MEMBER_NUMBER = r'"%s"\s*:\s*\{(?:[^"{}]++|' + _TEXT + ")*?" + _NUMBER
+_BODY_NUMBER = r'^\s*\{(?:[^"{}]++|' + _TEXT + r'|\{(?:[^"{}]++|' + _TEXT + r")*+\})*?" + _NUMBER
 
 
 def _kind(v: Column) -> Column:
@@ -57,6 +61,13 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
 
 
+def _text_value(raw: Column, kind: Column, pattern: str) -> Column:
+    """Text of a variant value. Variants normalize fractions, exponents and -0; the text keeps a number as it was sent."""
+    text = raw.try_cast("string")
+    changed = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT") | (_is_number(kind) & (text == "0"))
+    return F.when(changed, F.coalesce(F.nullif(F.regexp_extract("value", pattern, 1), F.lit("")), text)).otherwise(text)
+
+
 def _for_entity(values: dict[str, Column], otherwise: Column | None = None) -> Column:
     """CASE over the row's entity."""
     out = None
@@ -82,11 +93,7 @@ def _field_value(raw: Column, kind: Column, field: str) -> tuple[Column, Column]
         )
         return value, absent | F.col(field).isNotNull()
     ok = ~_is_container(kind)
-    # Variants normalize fractions and exponents; the text field keeps the number as it was sent.
-    sent = F.nullif(F.regexp_extract("value", _IMAGE_NUMBER % field, 1), F.lit(""))
-    fraction = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-    text = F.when(fraction, F.coalesce(sent, raw.try_cast("string"))).otherwise(raw.try_cast("string"))
-    return F.when(ok, text), absent | ok
+    return F.when(ok, _text_value(raw, kind, _MEMBER_NUMBER % ("after", field))), absent | ok
 
 
 def inspect_changes(changes: DataFrame) -> DataFrame:
@@ -135,7 +142,7 @@ def inspect_changes(changes: DataFrame) -> DataFrame:
     stage3 = stage2.select(
         "*",
         *[typed[f].alias(f) for f in ALL_FIELDS],
-        *[F.when(~env_container[n], F.col(f"_env_{n}").try_cast("string")).alias(n)
+        *[F.when(~env_container[n], _text_value(F.col(f"_env_{n}"), F.col(f"_envkind_{n}"), _BODY_NUMBER % n)).alias(n)
           for n in ENVELOPE_TEXT_FIELDS],
         _any_true([env_container[n] for n in ENVELOPE_TEXT_FIELDS]).alias("_env_bad"),
     )
@@ -159,7 +166,7 @@ def inspect_changes(changes: DataFrame) -> DataFrame:
     tokens = F.col("_tokens")
 
     def token(key: str) -> Column:
-        return tokens.getItem(key).try_cast("string")
+        return _text_value(tokens.getItem(key), _kind(tokens.getItem(key)), _MEMBER_NUMBER % ("tokens", key))
 
     return stage3.select(
         *changes.columns,

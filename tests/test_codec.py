@@ -124,3 +124,15 @@ def test_numbers_in_text_fields_keep_the_text_that_was_sent(spark):
     rows = spark.createDataFrame([(i, "customer", body % x) for i, x in enumerate(sent)], "n int, entity string, value string")
     got = {r["n"]: r["CUSTOMER_NAME"] for r in inspect_changes(rows).select("n", "CUSTOMER_NAME").collect()}
     assert [got[i] for i in range(7)] == [*sent[:6], "x"]
+
+
+def test_numbers_in_envelope_texts_and_tokens_keep_the_text_that_was_sent(spark):
+    # Made-up bodies; the members before the number hold the same names as texts or inside other objects.
+    sent = ["1.50", "1e3", "-0", "0", "12", "null"]
+    bodies = ['{"op_table":"\\"op_ts\\": 7.70", "before":{"op_ts":8.80,"event_id":9.90}, "tokens":{"LAST_UPD_DATE":%s,"sourceSys":%s},'
+              '"after":{"ADDRESS_ID":1,"CONTACT_NAME":%s}, "event_id": %s, "op_ts":%s}' % (x, x, x, x, x) for x in sent]
+    rows = inspect_changes(spark.createDataFrame([("phone", b) for b in bodies], "entity string, value string")).collect()
+    for x, r in zip(sent, rows):
+        want = None if x == "null" else x
+        assert r["reason"] is None and [r[c] for c in ("event_id", "op_ts", "last_upd_date", "source_sys", "CONTACT_NAME")] == [want] * 5
+        assert r["op_table"] == '"op_ts": 7.70'
