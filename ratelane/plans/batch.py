@@ -463,10 +463,19 @@ def current_phone_lists(spark: SparkSession, base: str) -> DataFrame:
     return snapshots.current_phone_lists(_log_once(spark, base).keys("phone"))
 
 
-def current_customer_facts(spark: SparkSession, base: str) -> DataFrame:
+def current_customer_facts(spark: SparkSession, base: str, table: str | None = None, stored: str | None = None) -> DataFrame:
+    """The latest fact of every customer, kept as a table keyed by customer_number.
+
+    Facts are merged into the table that an earlier call wrote to ``stored`` (none
+    on the first call), and the result is written to ``table``, a new folder (by
+    default one under the session's checkpoint folder). The stored table stays as it
+    is, so a call that failed can be repeated. Phone lists are added when it is read.
+    """
     log = _log(spark, base)
-    latest = snapshots.current_customer_facts(facts_of(log))
-    return enrich.with_phone_refs(latest, log.keys("phone")).drop("phone_count")
+    facts, table = facts_of(log), table or scratch_folder(spark, "current_facts")
+    latest = snapshots.merge_current_facts(spark.read.parquet(stored), facts) if stored else snapshots.current_customer_facts(facts)
+    latest.write.parquet(table)
+    return enrich.with_phone_refs(spark.read.schema(latest.schema).parquet(table), log.keys("phone")).drop("phone_count")
 
 
 def stale_address_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -490,6 +499,10 @@ def upsert_customer_snapshot(spark: SparkSession, base: str, table: str | None =
             "CUSTOMER_NUMBER", "CUSTOMER_NAME", "CUSTOMER_TIER_CODE", "DISTRICT", "SALES_ROUTE", "DELIVERY_INSTR")])
     slice_us = slice_hours * 3600 * 1_000_000
     changes = changes.withColumn("_slice", F.floor(F.unix_micros("ingested_at") / F.lit(slice_us)).cast("long"))
+    # One folder per slice, so that each merge reads its own changes only.
+    sliced = scratch_folder(spark, "customer_slices")
+    changes.hint("rebalance", "_slice").write.partitionBy("_slice").parquet(sliced)
+    changes = spark.read.schema(changes.schema).parquet(sliced)
     slices = [r["_slice"] for r in changes.select("_slice").distinct().orderBy("_slice").collect()]
     table = table or scratch_folder(spark, "customer_snapshot")
     snapshot = None
