@@ -118,8 +118,10 @@ class Tagger:
                 self.weights += pull / np.sqrt(past)
             f = ahead[chains.place[:-1], chains.chain[:-1]][following]
             b = behind[chains.place[1:], chains.chain[1:]][following]
-            pairs = np.array([[np.ones_like(f), b], [f, f * b]]) * self.move[:, :, None]
-            logs += 0.5 * (target - (pairs / pairs.sum((0, 1))).sum(2)) / np.maximum(target, 10)
+            move, both = self.move, f * b
+            share = 1 / (move[0, 0] + move[0, 1] * b + move[1, 0] * f + move[1, 1] * both)
+            expected = move * np.array([[share.sum(), share @ b], [share @ f, share @ both]])
+            logs += 0.5 * (target - expected) / np.maximum(target, 10)
             self.move = np.exp(np.clip(logs, -3, 3))
 
     def odds(self, features: list[np.ndarray]) -> np.ndarray:
