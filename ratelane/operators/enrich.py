@@ -18,13 +18,15 @@ built as running windows over the union of both sides instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelane.operators.ordering import DEFAULT_CHUNK, chunk_of, group_rank, running_last
 
 ADDRESS_ITEM = "struct<address_id:bigint,address_ref:string,phone_refs:array<string>>"
 ADDRESS_STATE = "struct<address_id:bigint,address_ref:string,phone_count:int>"
+# Phones of an address that one task gathers into a piece of its list.
+PHONE_BLOCK = 1024
 
 
 def merge_changes(customers: DataFrame, addresses: DataFrame, phones: DataFrame) -> DataFrame:
@@ -48,18 +50,36 @@ def numbered_phones(phones: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     return group_rank(phones, ["address_id"], ["seq"], chunk_of("seq", chunk), name="phone_count")
 
 
-def with_phone_refs(rows: DataFrame, phones: DataFrame) -> DataFrame:
+def first_phones(rows: DataFrame, numbered: DataFrame, item: Column, name: str, block: int = PHONE_BLOCK) -> DataFrame:
+    """Add ``name``: ``item`` of the first ``phone_count`` phones of the row's ``address_id``, in arrival order.
+
+    ``numbered`` holds the phones with ``phone_count`` (see ``numbered_phones``). They are gathered in
+    blocks of ``block``, and each row puts its list together from the blocks it covers, so a hot address
+    is never one task's array. ``rows`` must be distinct; rows without phones get an empty list.
+    """
+    def block_of(count: Column) -> Column:
+        return F.floor((F.greatest(count, F.lit(1)) - 1) / block).cast("int")
+
+    blocks = numbered.groupBy("address_id", block_of(F.col("phone_count")).alias("_block")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("phone_count").alias("n"), item.alias("item")))).alias("_listed"))
+    blocks = blocks.select("address_id", "_block", F.transform("_listed", lambda p: p["item"]).alias("_listed"))
+    covered = F.least(F.lit(block), F.col("phone_count") - F.col("_block") * block)
+    pieces = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), block_of(F.col("phone_count"))))).join(
+        blocks, ["address_id", "_block"], "left")
+    piece = F.coalesce(F.slice("_listed", F.lit(1), covered), F.array().cast(blocks.schema["_listed"].dataType))
+    found = pieces.groupBy(*rows.columns).agg(F.array_sort(F.collect_list(F.struct("_block", piece.alias("piece")))).alias("_pieces"))
+    return found.select(*rows.columns, F.flatten(F.transform("_pieces", lambda p: p["piece"])).alias(name))
+
+
+def with_phone_refs(rows: DataFrame, phones: DataFrame, block: int = PHONE_BLOCK) -> DataFrame:
     """Add ``phone_refs``: the first ``phone_count`` phones of the row's ``address_id``."""
-    in_order = F.array_sort(F.collect_list(F.struct("seq", "ref")))
-    listed = phones.groupBy("address_id").agg(F.transform(in_order, lambda p: p["ref"]).alias("_phones"))
-    return rows.join(listed, "address_id", "left").select(
-        *[rows[c] for c in rows.columns],
-        F.coalesce(F.slice("_phones", F.lit(1), F.col("phone_count")), F.array().cast("array<string>")).alias("phone_refs"))
+    return first_phones(rows, numbered_phones(phones), F.col("ref"), "phone_refs", block)
 
 
-def phone_lists(phones: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def phone_lists(phones: DataFrame, chunk: int = DEFAULT_CHUNK, block: int = PHONE_BLOCK) -> DataFrame:
     """For every phone change: refs of all phones of its address so far, in arrival order."""
-    return with_phone_refs(numbered_phones(phones, chunk), phones).select(
+    numbered = numbered_phones(phones, chunk).select("ref", "address_id", "seq", "event_ts", "phone_count")
+    return first_phones(numbered, numbered, F.col("ref"), "phone_refs", block).select(
         "ref", "address_id", "seq", "event_ts", "phone_refs", "phone_count")
 
 

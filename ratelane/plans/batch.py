@@ -24,7 +24,12 @@ from ratelane.sources.outputs import Output
 
 
 def _log(spark: SparkSession, base: str) -> ChangeLog:
-    """The change log for jobs that read it several times (joins, limiter): materialized once."""
+    """The change log for jobs that read keys and times several times (joins, limiter): materialized once."""
+    return ChangeLog(spark, base, fields=False)
+
+
+def _log_with_fields(spark: SparkSession, base: str) -> ChangeLog:
+    """The materialized change log for jobs that also return decoded fields or documents."""
     return ChangeLog(spark, base)
 
 
@@ -110,7 +115,7 @@ def customer_facts_all_addresses(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_facts(spark: SparkSession, base: str) -> DataFrame:
     """Each fact as the nested JSON document the output topics carry."""
-    log = _log(spark, base)
+    log = _log_with_fields(spark, base)
     return fact_documents(facts_of(log), log.envelopes("customer"), log.envelopes("address"),
                           log.envelopes("phone"))
 
@@ -221,7 +226,7 @@ def enrich_and_limit(spark: SparkSession, base: str, params: LimiterParams = Lim
     ``out/counters``.
     """
     params.check()
-    log = _log(spark, base)
+    log = _log_with_fields(spark, base)
     enforce_valid(log, quarantine)
     facts = facts_with_watermark(log, params)
     rows = lim.late_refire(facts, params).select(*_PAIR, "firing", "rank", "route")
@@ -391,7 +396,7 @@ def resend_suppressed_facts(spark: SparkSession, base: str, out: str,
     Each document is written to ``out`` as a value-only message, in a folder of this run.
     """
     params.check()
-    log = _log(spark, base)
+    log = _log_with_fields(spark, base)
     held = materialize(audit.suppressed_customers(facts_of(log), _emitted(log, params)))
     docs = fact_documents(held, log.envelopes("customer"), log.envelopes("address"), log.envelopes("phone"))
     rows = materialize(held.join(docs.withColumnRenamed("json", "payload"), "ref").select(
@@ -416,11 +421,11 @@ def preview_backlog_facts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.customer_history(_log(spark, base).decoded("customer"))
+    return snapshots.customer_history(_log_with_fields(spark, base).decoded("customer"))
 
 
 def field_changes(spark: SparkSession, base: str) -> DataFrame:
-    log = _log(spark, base)
+    log = _log_with_fields(spark, base)
     return audit.field_changes(log.decoded("customer"), log.decoded("address"))
 
 
@@ -479,7 +484,7 @@ def current_customer_facts(spark: SparkSession, base: str, table: str | None = N
 
 
 def stale_address_facts(spark: SparkSession, base: str) -> DataFrame:
-    log = _log(spark, base)
+    log = _log_with_fields(spark, base)
     return snapshots.stale_address_facts(snapshots.current_customer_facts(facts_of(log)),
                                          snapshots.latest_addresses(log.decoded("address")))
 
@@ -493,7 +498,7 @@ def upsert_customer_snapshot(spark: SparkSession, base: str, table: str | None =
     scheduled job would do. The result after all slices equals
     ``latest_customers``; merging a slice again changes nothing.
     """
-    log = _log(spark, base)
+    log = _log_with_fields(spark, base)
     changes = log.valid().filter(F.col("entity") == "customer").select(
         "ref", "seq", "event_ts", "ingested_at", *[F.col(c).alias(c.lower()) for c in (
             "CUSTOMER_NUMBER", "CUSTOMER_NAME", "CUSTOMER_TIER_CODE", "DISTRICT", "SALES_ROUTE", "DELIVERY_INSTR")])

@@ -14,22 +14,28 @@ from ratelane.sources.topics import SLICE_MS, messages_text, order_changes, read
 
 # Columns of the decoded change rows of each entity (besides the image fields).
 _HEAD = ("ref", "seq", "event_ts")
+# What joins, limiter and reports on arrivals read of a message.
+_KEYS = ("ref", "entity", "topic", "partition", "offset", "event_ts", "ingested_at", "seq", "reason",
+         "CUSTOMER_NUMBER", "ADDRESS_ID")
 
 
 class ChangeLog:
     """Distinct messages of the three topics with ``seq``, reject reason and typed fields.
 
     The log is materialized once (see ``session.materialize``): every join,
-    limiter and report reads it instead of re-parsing the topic archives.
+    limiter and report reads it instead of re-parsing the topic archives. With
+    ``fields=False`` it holds only what these need (keys, times and reject
+    reason), for jobs that return no decoded fields.
     """
 
     def __init__(self, spark: SparkSession, base: str, slice_ms: int = SLICE_MS,
-                 materialized: bool = True):
+                 materialized: bool = True, fields: bool = True):
         apply_job_conf(spark)
         self.spark = spark
         self.base = base
         self.slice_ms = slice_ms
         self.materialized = materialized
+        self.fields = fields
         # Derived tables a job may materialize once and share between its steps.
         self.facts: DataFrame | None = None
 
@@ -37,11 +43,14 @@ class ChangeLog:
     def log(self) -> DataFrame:
         """Built on first use, so that reports on arrivals alone never plan the decoding of bodies.
 
-        Bodies are parsed and checked where they are read; only the typed
-        fields cross the shuffle that puts messages in arrival order.
+        Messages are put in arrival order first. Bodies are parsed after that
+        shuffle, so that copies are never parsed and a topic stored in few
+        large files is parsed by as many tasks as the shuffle has.
         """
         raw = read_archives(self.spark, self.base)
-        log = order_changes(inspect_changes(messages_text(raw)).drop("value"), self.slice_ms, keys=raw)
+        log = inspect_changes(order_changes(messages_text(raw), self.slice_ms, keys=raw)).drop("value")
+        if not self.fields:
+            log = log.select(*_KEYS)
         return materialize(log) if self.materialized else log
 
     def messages(self) -> DataFrame:

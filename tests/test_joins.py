@@ -40,7 +40,8 @@ def spark_joins(spark, changes, chunk):
     f = changes_frame(spark, changes)
     joined = enrich.address_phones(f["address"], f["phone"], chunk=chunk)
     facts = enrich.customer_facts(f["customer"], joined, chunk=chunk)
-    return f, *(enrich.with_phone_refs(rows, f["phone"]) for rows in (joined, facts))
+    # Small chunks come with small blocks of phones, so that lists span several.
+    return f, *(enrich.with_phone_refs(rows, f["phone"], block=min(chunk, enrich.PHONE_BLOCK)) for rows in (joined, facts))
 
 
 def fact_rows(df):
@@ -100,7 +101,7 @@ def test_random_facts_match_model(spark, chunk):
     assert fact_rows(facts) == model_fact_rows(expected["customer_facts"])
     got_ap = sorted((r["ref"], r["address_ref"], tuple(r["phone_refs"])) for r in joined.collect())
     assert got_ap == sorted((r["ref"], r["address_ref"], tuple(r["phone_refs"])) for r in expected["address_phones"])
-    got_pl = sorted((r["ref"], tuple(r["phone_refs"])) for r in enrich.phone_lists(f["phone"], chunk).collect())
+    got_pl = sorted((r["ref"], tuple(r["phone_refs"])) for r in enrich.phone_lists(f["phone"], chunk, block=min(chunk, 1024)).collect())
     assert got_pl == sorted((r["ref"], tuple(r["phone_refs"])) for r in expected["phone_lists"])
 
 

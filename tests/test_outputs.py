@@ -6,7 +6,10 @@ import time
 
 import pytest
 
+from ratelane.operators import enrich
+from ratelane.operators.payload import fact_documents
 from ratelane.plans import batch
+from ratelane.plans.changes import ChangeLog
 from ratelane.streaming.processors import _instant
 
 
@@ -48,3 +51,23 @@ def test_state_times_do_not_follow_the_machine_zone(monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+@pytest.mark.parametrize("block", [1024, 2])
+def test_documents_hold_the_messages_of_their_fact(spark, data_dir, block):
+    log = ChangeLog(spark, f"{data_dir}/sf0.001")
+    bodies = {r["ref"]: json.loads(r["value"])["after"] for r in log.messages().join(log.valid().select("ref"), "ref").collect()}
+    facts = enrich.with_phone_refs(batch.facts_of(log), log.keys("phone"), block).collect()
+    documents = {r["ref"]: json.loads(r["json"]) for r in fact_documents(
+        batch.facts_of(log), log.envelopes("customer"), log.envelopes("address"), log.envelopes("phone"), block).collect()}
+
+    def shown(image, fields):
+        return {f: None if image.get(f) is None else str(image[f]) for f in fields}
+
+    assert len(documents) == len(facts) and max(len(r["phone_refs"]) for r in facts) > 2
+    for fact in facts:
+        document, address = documents[fact["ref"]], documents[fact["ref"]]["addresses"][0]
+        pairs = [(document["customer"], fact["customer_ref"]), (address["addressRecord"], fact["address_ref"]),
+                 *zip(address["phoneList"], fact["phone_refs"], strict=True)]
+        for envelope, ref in pairs:
+            assert shown(envelope["after"], envelope["after"]) == shown(bodies[ref], envelope["after"])

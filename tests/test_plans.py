@@ -17,11 +17,11 @@ def test_no_python_or_cartesian(spark, data_dir, name):
     assert not [op for op in FORBIDDEN if op in plan]
 
 
-def test_message_bodies_parsed_once_before_the_shuffle(spark, data_dir):
+def test_message_bodies_parsed_once_after_the_shuffle(spark, data_dir):
     from ratelane.plans.changes import ChangeLog
 
     plan = ChangeLog(spark, f"{data_dir}/sf0.001", materialized=False).log._jdf.queryExecution() \
         .executedPlan().toString()
-    counting = plan[plan.index("BroadcastExchange"):]
-    assert 1 <= plan.count("parseJson") <= 3 and "parseJson" not in counting
-    assert "RoundRobinPartitioning" not in counting
+    ordering = plan[plan.index("Exchange"):]
+    assert 1 <= plan.count("parseJson") <= 3 and "parseJson" not in ordering
+    assert "RoundRobinPartitioning" not in plan
