@@ -2,8 +2,11 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from ratelane.functions.codec import inspect_changes
 from ratelane.functions.schemas import ENTITIES
+from ratelane.operators import enrich
 
 # Change messages made up for the test.
 BODIES = {"customer": {"CUSTOMER_NUMBER": 1, "DISTRICT": "7", "CUSTOMER_NAME": 1.50}, "address": {"ADDRESS_ID": 5, "CUSTOMER_NUMBER": 1},
@@ -22,3 +25,14 @@ def test_parsing_bodies_compiles_as_a_whole(spark):
         spark.conf.set("spark.sql.codegen.fallback", before)
     assert [found[e]["reason"] for e in ENTITIES] == [None, None, None]
     assert (found["customer"]["DISTRICT"], found["customer"]["CUSTOMER_NAME"]) == (7, "1.5")
+
+
+def test_rows_with_their_phone_lists_are_not_grouped(spark):
+    phones = spark.range(1, 8).select(F.lit(5).cast("long").alias("address_id"), F.concat(F.lit("p"), "id").alias("ref"),
+                                      F.col("id").cast("int").alias("phone_count"))
+    rows = spark.createDataFrame([("a", 5, 7), ("a", 5, 7), ("b", 5, 3), ("c", 5, 0), ("d", 6, 0)], "ref string, address_id long, phone_count int")
+    found = enrich.first_phones(rows, phones, F.col("ref"), "phone_refs", block=2).collect()
+    want = {"a": 7, "b": 3, "c": 0, "d": 0}
+    # Grouping rows to put their lists together would make one of the two equal rows.
+    assert sorted(r["ref"] for r in found) == ["a", "a", "b", "c", "d"]
+    assert all(r["phone_refs"] == [f"p{i + 1}" for i in range(want[r["ref"]])] for r in found)
