@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ratelane.functions.codec import inspect_changes
 from ratelane.functions.schemas import ENTITIES
 from ratelane.operators import enrich
+from ratelane.session import apply_job_conf
 
 # Change messages made up for the test.
 BODIES = {"customer": {"CUSTOMER_NUMBER": 1, "DISTRICT": "7", "CUSTOMER_NAME": 1.50}, "address": {"ADDRESS_ID": 5, "CUSTOMER_NUMBER": 1},
@@ -36,3 +37,12 @@ def test_rows_with_their_phone_lists_are_not_grouped(spark):
     # Grouping rows to put their lists together would make one of the two equal rows.
     assert sorted(r["ref"] for r in found) == ["a", "a", "b", "c", "d"]
     assert all(r["phone_refs"] == [f"p{i + 1}" for i in range(want[r["ref"]])] for r in found)
+
+
+def test_rows_are_written_by_route_without_sorting_their_documents(spark, tmp_path):
+    apply_job_conf(spark)
+    spark.range(8).select("id", (F.col("id") % 2).alias("route")).createOrReplaceTempView("routed_rows")
+    spark.sql(f"create table by_route (id bigint, route bigint) using parquet partitioned by (route) location '{tmp_path}/by_route'")
+    plan = spark.sql("explain insert into by_route select * from routed_rows").first()[0]
+    spark.sql("drop table by_route")
+    assert "Sort" not in plan
