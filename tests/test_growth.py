@@ -1,13 +1,17 @@
 """What keeps the jobs' work in proportion to their input."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
 from ratelane.functions.codec import inspect_changes
-from ratelane.functions.schemas import ENTITIES
+from ratelane.functions.schemas import ENTITIES, MESSAGE_SCHEMA
 from ratelane.operators import enrich
+from ratelane.plans import batch
 from ratelane.session import apply_job_conf
+from ratelane.sources.outputs import Output
+from ratelane.sources.topics import archive_path
 
 # Change messages made up for the test.
 BODIES = {"customer": {"CUSTOMER_NUMBER": 1, "DISTRICT": "7", "CUSTOMER_NAME": 1.50}, "address": {"ADDRESS_ID": 5, "CUSTOMER_NUMBER": 1},
@@ -39,6 +43,31 @@ def test_rows_with_their_phone_lists_are_not_grouped(spark):
     assert all(r["phone_refs"] == [f"p{i + 1}" for i in range(want[r["ref"]])] for r in found)
 
 
+def write_archives(spark, base):
+    """An address, a phone and twelve updates of one customer within a minute."""
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    names = MESSAGE_SCHEMA.names
+    for entity, times in (("address", [0]), ("phone", [1]), ("customer", range(2, 14))):
+        rows = []
+        for offset, t in enumerate(times):
+            when = at + dt.timedelta(seconds=t)
+            row = {"key": None, "value": json.dumps({"event_id": "e", "after": BODIES[entity]}).encode(), "topic": entity, "partition": 0,
+                   "offset": offset, "timestamp": when, "timestampType": 0, "ingested_at": when}
+            rows.append(tuple(row[n] for n in names))
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(archive_path(base, entity))
+
+
+def test_a_document_is_kept_once_however_many_windows_send_it(spark, tmp_path, monkeypatch):
+    write_archives(spark, str(tmp_path))
+    kept, materialize = [], batch.materialize
+    monkeypatch.setattr(batch, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    counts = batch.write_routes(spark, str(tmp_path), Output(f"{tmp_path}/accepted"), Output(f"{tmp_path}/discarded"))
+    assert {r["route"]: r["messages"] for r in counts.collect()} == {"accepted": 50, "discarded": 10}
+    assert spark.read.parquet(f"{tmp_path}/accepted").count() == 50 and spark.read.parquet(f"{tmp_path}/discarded").count() == 10
+    documents = [df for df in kept if {"json", "payload"} & set(df.columns)]
+    assert [df.count() for df in documents] == [12]
+
+
 def test_rows_are_written_by_route_without_sorting_their_documents(spark, tmp_path):
     apply_job_conf(spark)
     spark.range(8).select("id", (F.col("id") % 2).alias("route")).createOrReplaceTempView("routed_rows")
