@@ -148,3 +148,18 @@ def test_hidden_phones_match_model(spark, chunk):
         if not ap["phone_refs"] and seen[ap["ref"]] > 0:
             want.append((ap["ref"], seen[ap["ref"]]))
     assert got == sorted(want)
+
+
+def test_lists_of_owned_addresses_are_not_gathered_again_for_each_fact(spark):
+    # Changes made up for the test.
+    frames = changes_frame(spark, [
+        {"ref": "p1", "entity": "phone", "seq": 1, "event_ts": 1, "address_id": 1},
+        {"ref": "a1", "entity": "address", "seq": 2, "event_ts": 2, "address_id": 1, "customer_number": 10},
+        {"ref": "p2", "entity": "phone", "seq": 3, "event_ts": 3, "address_id": 1},
+        {"ref": "c1", "entity": "customer", "seq": 4, "event_ts": 4, "customer_number": 10}])
+    addresses, phones = frames["address"], frames["phone"].drop("customer_number")
+    found = enrich.customer_facts_all_addresses(
+        frames["customer"].drop("address_id"), enrich.address_phones(addresses, phones), phones)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "phone_refs" in line]
+    assert [(r["ref"], [(a["address_ref"], a["phone_refs"]) for a in r["addresses"]]) for r in found.collect()] == [("c1", [("a1", ["p1", "p2"])])]
