@@ -4,7 +4,9 @@ import json
 import os
 import time
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ratelane.operators import enrich
 from ratelane.operators.payload import fact_documents
@@ -71,3 +73,15 @@ def test_documents_hold_the_messages_of_their_fact(spark, data_dir, block):
                  *zip(address["phoneList"], fact["phone_refs"], strict=True)]
         for envelope, ref in pairs:
             assert shown(envelope["after"], envelope["after"]) == shown(bodies[ref], envelope["after"])
+
+
+def _parquet_files(folder):
+    return [pq.ParquetFile(f).metadata for f in folder.rglob("*.parquet")]
+
+
+def test_wide_rows_after_narrow_ones_do_not_pile_up_in_memory(spark, tmp_path):
+    text = F.when(F.col("id") < 2000, "x").otherwise(F.repeat(F.sha2(F.col("id").cast("string"), 256), 300))
+    spark.range(0, 3000, 1, 1).select(text.alias("text")).write.options(
+        **{"parquet.block.size": 1 << 20, "compression": "none"}).parquet(str(tmp_path / "rows"))
+    groups = [m.row_group(i).total_byte_size for m in _parquet_files(tmp_path) for i in range(m.num_row_groups)]
+    assert sum(groups) > 15 << 20 and max(groups) < 3 << 20
