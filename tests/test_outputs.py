@@ -12,6 +12,7 @@ from ratelane.operators import enrich
 from ratelane.operators.payload import fact_documents
 from ratelane.plans import batch
 from ratelane.plans.changes import ChangeLog
+from ratelane.sources.outputs import Output
 from ratelane.streaming.processors import _instant
 
 
@@ -85,3 +86,10 @@ def test_wide_rows_after_narrow_ones_do_not_pile_up_in_memory(spark, tmp_path):
         **{"parquet.block.size": 1 << 20, "compression": "none"}).parquet(str(tmp_path / "rows"))
     groups = [m.row_group(i).total_byte_size for m in _parquet_files(tmp_path) for i in range(m.num_row_groups)]
     assert sum(groups) > 15 << 20 and max(groups) < 3 << 20
+
+
+def test_a_text_sent_several_times_in_a_row_is_stored_once(spark, tmp_path):
+    text = F.repeat(F.sha2(F.floor(F.col("id") / 5).cast("string"), 256), 300)
+    Output(str(tmp_path / "out"), options={"compression": "none"}).write(spark.range(0, 1000, 1, 1), text)
+    assert sum(m.row_group(i).total_byte_size for m in _parquet_files(tmp_path) for i in range(m.num_row_groups)) < 5 << 20
+    assert spark.read.parquet(str(tmp_path / "out")).distinct().count() == 200
