@@ -13,7 +13,8 @@ from ratelane.operators.payload import fact_documents
 from ratelane.plans import batch
 from ratelane.plans.changes import ChangeLog
 from ratelane.sources.outputs import Output
-from ratelane.streaming.processors import _instant
+from ratelane.streaming import documents
+from ratelane.streaming.processors import StateTables, _instant
 
 
 def test_backlog_is_published_whole(spark, data_dir, tmp_path):
@@ -93,3 +94,11 @@ def test_a_text_sent_several_times_in_a_row_is_stored_once(spark, tmp_path):
     Output(str(tmp_path / "out"), options={"compression": "none"}).write(spark.range(0, 1000, 1, 1), text)
     assert sum(m.row_group(i).total_byte_size for m in _parquet_files(tmp_path) for i in range(m.num_row_groups)) < 5 << 20
     assert spark.read.parquet(str(tmp_path / "out")).distinct().count() == 200
+
+
+def test_documents_need_no_body_once_messages_are_checked(spark, data_dir, tmp_path):
+    topics = documents.read_topics(spark, f"{data_dir}/sf0.001")
+    documents.run_checked_messages(topics, str(tmp_path / "messages"), str(tmp_path / "checkpoint"), quarantine=True)
+    checked = spark.read.schema(documents.CHECKED_SCHEMA).parquet(str(tmp_path / "messages")).withColumn("value", F.lit("gone"))
+    state = StateTables(spark, str(tmp_path / "state"), 0)
+    assert documents.fact_documents(checked).rows(checked, state).count() == batch.customer_facts(spark, f"{data_dir}/sf0.001").count() > 0
