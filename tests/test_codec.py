@@ -136,3 +136,12 @@ def test_numbers_in_envelope_texts_and_tokens_keep_the_text_that_was_sent(spark)
         want = None if x == "null" else x
         assert r["reason"] is None and [r[c] for c in ("event_id", "op_ts", "last_upd_date", "source_sys", "CONTACT_NAME")] == [want] * 5
         assert r["op_table"] == '"op_ts": 7.70'
+
+
+def test_keys_alone_are_checked_like_whole_messages(spark):
+    # Made-up bodies: those above and some with odd keys and tokens.
+    bodies = [b for b, _ in PHONE_CASES] + ['{"tokens":[1],"after":{"ADDRESS_ID":"7"}}', '{"op_ts":1.50,"after":{"ADDRESS_ID":"+0012","CONTACT_NAME":-0}}']
+    rows = spark.createDataFrame([(i, "phone", b) for i, b in enumerate(bodies)], "n int, entity string, value string")
+    columns, slim = ["n", "reason", "CUSTOMER_NUMBER", "ADDRESS_ID"], inspect_changes(rows, keys_only=True)
+    assert slim.columns == ["n", "entity", "value", *columns[1:]]
+    assert sorted(slim.select(columns).collect()) == sorted(inspect_changes(rows).select(columns).collect())
