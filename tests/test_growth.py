@@ -12,6 +12,7 @@ from ratelane.plans import batch
 from ratelane.session import apply_job_conf
 from ratelane.sources.outputs import Output
 from ratelane.sources.topics import archive_path
+from ratelane.streaming import documents as streamed
 
 # Change messages made up for the test.
 BODIES = {"customer": {"CUSTOMER_NUMBER": 1, "DISTRICT": "7", "CUSTOMER_NAME": 1.50}, "address": {"ADDRESS_ID": 5, "CUSTOMER_NUMBER": 1},
@@ -41,13 +42,15 @@ def test_rows_with_their_phone_lists_are_not_grouped(spark):
     # Grouping rows to put their lists together would make one of the two equal rows.
     assert sorted(r["ref"] for r in found) == ["a", "a", "b", "c", "d"]
     assert all(r["phone_refs"] == [f"p{i + 1}" for i in range(want[r["ref"]])] for r in found)
+    texts = enrich.first_phones(rows, phones, F.col("ref"), "phone_refs", block=2, separator=",").collect()
+    assert sorted((r["ref"], r["phone_refs"]) for r in texts) == sorted((r["ref"], ",".join(r["phone_refs"])) for r in found)
 
 
-def write_archives(spark, base):
-    """An address, a phone and twelve updates of one customer within a minute."""
+def write_archives(spark, base, updates=range(2, 14)):
+    """An address, a phone and updates of one customer, twelve within a minute, at the given seconds."""
     at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     names = MESSAGE_SCHEMA.names
-    for entity, times in (("address", [0]), ("phone", [1]), ("customer", range(2, 14))):
+    for entity, times in (("address", [0]), ("phone", [1]), ("customer", updates)):
         rows = []
         for offset, t in enumerate(times):
             when = at + dt.timedelta(seconds=t)
@@ -68,6 +71,21 @@ def test_a_document_is_kept_once_however_many_windows_send_it(spark, tmp_path, m
     assert [df.count() for df in documents] == [12]
 
 
+def test_streams_put_documents_together_only_for_their_outputs(spark, tmp_path):
+    """At a busy address documents grow with every phone, so tables that later steps read and shuffle must not hold them."""
+    write_archives(spark, str(tmp_path), updates=[*range(2, 14), 3600])
+    out = f"{tmp_path}/out"
+    streamed.run_all(spark, streamed.read_topics(spark, str(tmp_path)), out)
+    streamed.run_fact_documents(streamed.read_checked(spark, f"{out}/messages"), f"{out}/all", Output(f"{out}/documents"), f"{out}/checkpoints/all")
+    for table in ("facts", "routes", "all"):
+        rows = spark.read.parquet(f"{out}/{table}")
+        assert rows.count() and not any("phoneList" in str(value) for row in rows.collect() for value in row)
+    assert all(len(json.loads(r["value"])["addresses"][0]["phoneList"]) == 1 for r in spark.read.parquet(f"{out}/documents").collect())
+    sent = spark.read.parquet(f"{out}/accepted").unionByName(spark.read.parquet(f"{out}/discarded"))
+    limited = streamed.limited_documents(spark, out, f"{out}/checkpoints/limiter")
+    assert sent.count() and sorted(r["value"] for r in sent.collect()) == sorted(r["json"] for r in limited.collect())
+
+
 def test_rows_are_written_by_route_without_sorting_their_documents(spark, tmp_path):
     apply_job_conf(spark)
     spark.range(8).select("id", (F.col("id") % 2).alias("route")).createOrReplaceTempView("routed_rows")
