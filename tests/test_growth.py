@@ -46,6 +46,23 @@ def test_rows_with_their_phone_lists_are_not_grouped(spark):
     assert sorted((r["ref"], r["phone_refs"]) for r in texts) == sorted((r["ref"], ",".join(r["phone_refs"])) for r in found)
 
 
+def test_rows_of_a_busy_address_are_spread_over_tasks(spark):
+    phones = spark.range(1, 513).select(F.lit(5).cast("long").alias("address_id"), F.col("id").cast("string").alias("ref"),
+                                        F.col("id").cast("int").alias("phone_count"))
+    # Joins as on tables that are too large to send to every task.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = enrich.first_phones(phones, phones, F.col("ref"), "phone_refs").select(
+            F.spark_partition_id().alias("task"), F.size("phone_refs").alias("listed")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r["listed"] for r in found) == list(range(1, 513)) and len({r["task"] for r in found}) > 1
+
+
 def write_archives(spark, base, updates=range(2, 14)):
     """An address, a phone and updates of one customer, twelve within a minute, at the given seconds."""
     at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
